@@ -25,10 +25,12 @@ def _expand(text: str) -> str:
     if not parts:
         return text
     ctes = ",\n".join((SQL_DIR / "parts" / f"{p}.sql").read_text().strip() for p in parts)
-    rest = "\n".join(body).strip()
+    rest = "\n".join(line for line in body if not line.startswith("--")).strip()
     if rest.upper().startswith("WITH "):
         return f"WITH {ctes},\n{rest[5:]}"
-    return f"WITH {ctes}\n{rest}"
+    if rest.upper().startswith("SELECT"):
+        return f"WITH {ctes}\n{rest}"
+    return f"WITH {ctes},\n{rest}"
 
 
 def query(name: str) -> str:
