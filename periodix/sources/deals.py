@@ -176,10 +176,10 @@ def inventory_snapshots(src: Sources, dates: list[date], settings: ReportSetting
 
 
 def latest_supplement(src: Sources, ranges: DateRanges = None) -> DataFrame:
-    """(market, city, data_date, value): per key, the entry with the highest row_no, even if NULL."""
+    """(market, city, data_date, value): per key, the entry with the highest row_no, even if NULL.
+
+    ``max_by`` keeps the value of the highest row_no whether or not it is NULL,
+    and its buffer is fixed-width, so this is a hash aggregation.
+    """
     s = src.supplement.where(in_ranges("data_date", ranges))
-    return (
-        s.groupBy("market", "city", "data_date")
-        .agg(F.max(F.struct("row_no", "value")).alias("v"))
-        .select("market", "city", "data_date", F.col("v.value").alias("value"))
-    )
+    return s.groupBy("market", "city", "data_date").agg(F.max_by("value", "row_no").alias("value"))
