@@ -61,15 +61,25 @@ def saved_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts(spark, {name: os.path.join(folder, name) for name in TABLES})
 
 
+def _declared(df: DataFrame, schema: str, name: str) -> DataFrame:
+    """Cast an edited table to its declared columns; an edit may widen a type, but not drop a column."""
+    struct = df.sparkSession.createDataFrame([], schema).schema
+    fields = [(f.name, f.dataType) for f in struct.fields]
+    missing = [c for c, _ in fields if c not in df.columns]
+    if missing:
+        raise ValueError(f"saved table {name} lacks columns {missing}")
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+
+
 def load_review_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read the six saved (possibly edited) tables with their declared schemas."""
+    """Read the six saved (possibly edited) tables, cast to their declared schemas."""
     out = {}
     for name in TABLES:
         if name.startswith("inventory"):
             schema = SNAPSHOT_SCHEMA
         else:
             schema = PANEL_SCHEMAS[name.split("_")[0]]
-        out[name] = spark.read.schema(schema).parquet(os.path.join(folder, name))
+        out[name] = _declared(spark.read.parquet(os.path.join(folder, name)), schema, name)
     return out
 
 
