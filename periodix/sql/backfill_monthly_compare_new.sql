@@ -1,4 +1,19 @@
-
+-- include: new_daily
+-- include: resale_daily
+-- include: supplement_latest
+-- include: whole_span
+-- include: whole_filled
+-- include: tiers
+-- include: month_ends_2025
+m0 AS (SELECT report_date, CAST(date_trunc('month', report_date) AS DATE) AS m FROM rd),
+slots AS (
+    -- p0 the report month, p1..p3 the three months before; ly the same month a year earlier
+    SELECT report_date, 'p0' AS slot, m AS s, report_date AS e FROM m0
+    UNION ALL SELECT report_date, 'p1', CAST(m - INTERVAL 1 MONTH AS DATE), CAST(m - 1 AS DATE) FROM m0
+    UNION ALL SELECT report_date, 'p2', CAST(m - INTERVAL 2 MONTH AS DATE), CAST(CAST(m - INTERVAL 1 MONTH AS DATE) - 1 AS DATE) FROM m0
+    UNION ALL SELECT report_date, 'p3', CAST(m - INTERVAL 3 MONTH AS DATE), CAST(CAST(m - INTERVAL 2 MONTH AS DATE) - 1 AS DATE) FROM m0
+    UNION ALL SELECT report_date, 'ly', CAST(m - INTERVAL 12 MONTH AS DATE), last_day(CAST(m - INTERVAL 12 MONTH AS DATE)) FROM m0
+),
 per_city AS (
     SELECT s.report_date, coalesce(t.tier, 'UNMAPPED') AS tier, p.city,
            coalesce(sum(CASE WHEN s.slot = 'p3' THEN p.deal_area END), 0) AS p3,

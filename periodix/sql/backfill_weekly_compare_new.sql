@@ -1,4 +1,17 @@
-
+-- include: new_daily
+-- include: resale_daily
+-- include: whole_span
+-- include: tiers
+-- include: sundays_2025
+s0 AS (SELECT report_date, CAST(report_date - 1 AS DATE) AS s FROM rd),
+slots AS (
+    -- weeks Sunday..Saturday ending S = report_date - 1; last year 364 days back
+    SELECT report_date, 'p0' AS slot, CAST(s - 6 AS DATE) AS s, s AS e FROM s0
+    UNION ALL SELECT report_date, 'p1', CAST(s - 13 AS DATE), CAST(s - 7 AS DATE) FROM s0
+    UNION ALL SELECT report_date, 'p2', CAST(s - 20 AS DATE), CAST(s - 14 AS DATE) FROM s0
+    UNION ALL SELECT report_date, 'p3', CAST(s - 27 AS DATE), CAST(s - 21 AS DATE) FROM s0
+    UNION ALL SELECT report_date, 'ly', CAST(s - 370 AS DATE), CAST(s - 364 AS DATE) FROM s0
+),
 per_city AS (
     SELECT s.report_date, coalesce(t.tier, 'UNMAPPED') AS tier, p.city,
            coalesce(sum(CASE WHEN s.slot = 'p3' THEN p.deal_area END), 0) AS p3,
