@@ -71,8 +71,18 @@ def run_weekly_report(
     folder = review_folder or os.path.join(out, "review", f"report_date={r.isoformat()}")
     if review_folder is None:
         review.save_review_snapshot(src, r, folder, settings)
-        write_report_table(_tag(audit.weekly_audit(src, r, settings), r), os.path.join(out, "audit_weekly"), settings, sort=False)
-    tables = review.report_from_snapshot(src, r, review.load_review_snapshot(src.spark, folder), settings)
+    saved = review.load_review_snapshot(src.spark, folder)
+    if review_folder is None:
+        # audit what was just saved, before anyone edits it, instead of reading the sources again
+        panels = {m: saved[f"{m}_current"].unionByName(saved[f"{m}_ly"]) for m in ("new", "resale")}
+        snaps = saved["inventory_current"].unionByName(saved["inventory_previous"])
+        write_report_table(
+            _tag(audit.weekly_audit(src, r, settings, panels=panels, snapshots=snaps), r),
+            os.path.join(out, "audit_weekly"),
+            settings,
+            sort=False,
+        )
+    tables = review.report_from_snapshot(src, r, saved, settings)
     for name, df in tables.items():
         write_report_table(df, os.path.join(out, name), settings)
     return _summary(src.spark, out, list(WEEKLY_TABLES), r)
@@ -93,7 +103,12 @@ def run_monthly_report(src: Sources, report_date, out: str, settings: ReportSett
     snap_path = os.path.join(folder, "inventory")
     write_table(deals.inventory_snapshots(src, list(inv.values()), settings), snap_path)
     snaps = src.spark.read.parquet(snap_path)
-    write_report_table(_tag(audit.monthly_audit(src, e, settings), e), os.path.join(out, "audit_monthly"), settings, sort=False)
+    write_report_table(
+        _tag(audit.monthly_audit(src, e, settings, panels=saved, snapshots=snaps), e),
+        os.path.join(out, "audit_monthly"),
+        settings,
+        sort=False,
+    )
 
     dates = [e]
     tables = {

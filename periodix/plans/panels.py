@@ -72,15 +72,21 @@ def labelled_panels(
     spans: list[Slot],
     settings: ReportSettings = DEFAULT_SETTINGS,
     supplement: bool = False,
+    panel: DataFrame | None = None,
 ) -> DataFrame:
     """The panel over each named span, one row per (report_date, panel, city, day).
 
     All spans share one scan and one spine over the union of their days; the
-    span labels are attached by a broadcast join on the day.
+    span labels are attached by a broadcast join on the day. ``panel`` replaces
+    the panel built from the sources by one already prepared (and saved) over
+    at least those days.
     """
     value = VALUE[market]
-    ranges = merge_ranges([(x.start, x.end) for x in spans])
-    panel = market_panel(src, market, ranges, settings, supplement=supplement)
+    if panel is None:
+        ranges = merge_ranges([(x.start, x.end) for x in spans])
+        panel = market_panel(src, market, ranges, settings, supplement=supplement)
+    elif "source" not in panel.columns:
+        panel = panel.withColumn("source", F.lit(None).cast("string"))
     labels = slot_days(src.spark, spans, settings.broadcast_row_limit)
     out = panel.join(labels, "data_date").select(
         "report_date",

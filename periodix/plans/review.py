@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,29 +32,50 @@ SNAPSHOT_SCHEMA = "city STRING, snapshot_date DATE, inventory_units BIGINT, inve
 TABLES = ("new_current", "new_ly", "resale_current", "resale_ly", "inventory_current", "inventory_previous")
 
 
-def prepared_tables(src: Sources, report_date, settings: ReportSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
-    """The six prepared tables of one weekly report, keyed by their saved names."""
+def _prepared(src: Sources, report_date, settings: ReportSettings) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """The six prepared tables, and the three frames they are cut from (one panel per market, one snapshot scan)."""
     r = cal.check_weekly(report_date)
     out: dict[str, DataFrame] = {}
+    shared: list[DataFrame] = []
     for market in ("new", "resale"):
         p = weekly.panels(src, market, r, settings)
+        shared.append(p)
         value = "deal_area" if market == "new" else "deal_units"
         for label in ("current", "ly"):
             out[f"{market}_{label}"] = p.where(F.col("panel") == label).select("city", "data_date", value, "is_missing")
     dates = cal.weekly_inventory_dates(r)
     snaps = deals.inventory_snapshots(src, list(dates.values()), settings)
+    shared.append(snaps)
     for role, d in dates.items():
         out[f"inventory_{role}"] = snaps.where(F.col("snapshot_date") == F.lit(d))
-    return out
+    return out, shared
+
+
+def prepared_tables(src: Sources, report_date, settings: ReportSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
+    """The six prepared tables of one weekly report, keyed by their saved names."""
+    return _prepared(src, report_date, settings)[0]
 
 
 def save_review_snapshot(src: Sources, report_date, folder: str, settings: ReportSettings = DEFAULT_SETTINGS) -> dict[str, str]:
-    """Write the six prepared tables below ``folder``, overwriting an earlier save; returns their paths."""
+    """Write the six prepared tables below ``folder``, overwriting an earlier save; returns their paths.
+
+    The current and last-year tables of a market are cut from one panel, and the
+    two inventory tables from one snapshot scan; each of these is computed once
+    and kept (memory, spilling to disk) for its two writes. Prepared panels hold
+    one row per city and day, so they stay small next to the sources.
+    """
+    tables, shared = _prepared(src, report_date, settings)
+    for p in shared:
+        p.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
-    for name, df in prepared_tables(src, report_date, settings).items():
-        path = os.path.join(folder, name)
-        write_table(df, path)
-        paths[name] = path
+    try:
+        for name, df in tables.items():
+            path = os.path.join(folder, name)
+            write_table(df, path)
+            paths[name] = path
+    finally:
+        for p in shared:
+            p.unpersist()
     return paths
 
 

@@ -34,16 +34,29 @@ def new_routes(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) -> Dat
 
 
 def new_cities(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """(city, zero_fill): distinct new-home cities on any route."""
+    """(city, zero_fill): distinct new-home cities on any route.
+
+    One aggregation over cfg_new: a city is kept when any of its rows is on a
+    route, and zero_fill is true when any of its rows asks for it.
+    """
     return (
-        new_routes(src, settings)
-        .groupBy("city")
-        .agg(F.bool_or("zero_fill").alias("zero_fill"))
+        src.cfg_new.groupBy("city")
+        .agg(
+            F.bool_or(route_expr(settings).isNotNull()).alias("routed"),
+            F.bool_or(F.coalesce("zero_fill", F.lit(False))).alias("zero_fill"),
+        )
+        .where(F.col("routed"))
+        .select("city", "zero_fill")
     )
 
 
 def official_pairs(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """(city, property_type) pairs whose figures come from the official sources."""
+    """(city, property_type) pairs whose figures come from the official sources.
+
+    Like the other ``*_pairs`` and ``*_keys`` helpers this is the build side of a
+    semi join, which ignores repeats, so it is not deduplicated: that saves a
+    shuffle per scan.
+    """
     conds = [
         (F.col("property_type") == pt) & (F.col("source_kind") == kind)
         for name, (pt, kind) in settings.new_routes.items()
@@ -52,21 +65,18 @@ def official_pairs(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) ->
     cond = conds[0]
     for c in conds[1:]:
         cond = cond | c
-    return src.cfg_new.where(cond).select("city", "property_type").distinct()
+    return src.cfg_new.where(cond).select("city", "property_type")
 
 
-def project_cities(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def project_keys(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Cities routed to the project source (semi-join side, may repeat)."""
     pt, kind = settings.new_routes["project"]
-    return (
-        src.cfg_new.where((F.col("property_type") == pt) & (F.col("source_kind") == kind))
-        .select("city")
-        .distinct()
-    )
+    return src.cfg_new.where((F.col("property_type") == pt) & (F.col("source_kind") == kind)).select("city")
 
 
 def resale_pairs(src: Sources) -> DataFrame:
-    """(city, property_type) pairs of the resale config."""
-    return src.cfg_resale.select("city", "property_type").distinct()
+    """(city, property_type) pairs of the resale config (semi-join side, may repeat)."""
+    return src.cfg_resale.select("city", "property_type")
 
 
 def resale_cities(src: Sources) -> DataFrame:
@@ -77,6 +87,11 @@ def inventory_cities(src: Sources) -> DataFrame:
     return src.cfg_inventory.select("city").distinct()
 
 
+def inventory_keys(src: Sources) -> DataFrame:
+    """Cities whose inventory is reported (semi-join side, may repeat)."""
+    return src.cfg_inventory.select("city")
+
+
 def latest_tiers(src: Sources) -> DataFrame:
     """(city, tier): for each city of cfg_tier, the tier of its highest row_no.
 

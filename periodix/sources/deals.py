@@ -97,7 +97,7 @@ def project_new_area(src: Sources, ranges: DateRanges = None, settings: ReportSe
         & (F.col("property_type") == pt)
         & in_ranges("data_date", ranges)
     ).withColumnRenamed("dimension_value", "city")
-    p = p.join(config.project_cities(src, settings), "city", "left_semi")
+    p = p.join(config.project_keys(src, settings), "city", "left_semi")
     return p.select("city", "data_date", F.col("deal_area").cast(AREA).alias("deal_area"))
 
 
@@ -156,7 +156,7 @@ def inventory_snapshots(src: Sources, dates: list[date], settings: ReportSetting
         & (F.col("segment") == "overall")
         & F.col("data_date").isin(*sorted(set(dates)))
     )
-    p = p.join(config.inventory_cities(src), "city", "left_semi")
+    p = p.join(config.inventory_keys(src), "city", "left_semi")
     best = p.groupBy("city", "data_date").agg(
         F.max(
             F.struct(
