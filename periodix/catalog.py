@@ -64,6 +64,42 @@ def scan_revision_feed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scan_new_primary(spark: SparkSession, root: str) -> DataFrame:
+    """Official new-home area per city and day from the primary source, each distinct row once."""
+    return _distinct_area(deals.primary_new_area(_src(spark, root)))
+
+
+def scan_new_secondary(spark: SparkSession, root: str) -> DataFrame:
+    """The same figures from the second source, city names cleaned before matching the config."""
+    return _distinct_area(deals.secondary_new_area(_src(spark, root)))
+
+
+def scan_project_summary(spark: SparkSession, root: str) -> DataFrame:
+    """New-home area summed from projects for project-routed cities, as given (10,000 m²)."""
+    return _distinct_area(deals.project_new_area(_src(spark, root)))
+
+
+def scan_resale_primary(spark: SparkSession, root: str) -> DataFrame:
+    """Resale units per city and day of configured (city, property type) pairs, primary source."""
+    return deals.primary_resale_units(_src(spark, root)).distinct()
+
+
+def scan_resale_secondary(spark: SparkSession, root: str) -> DataFrame:
+    """Resale units from the second source, city names cleaned before matching the config."""
+    return deals.secondary_resale_units(_src(spark, root)).distinct()
+
+
+def window_latest_revision(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every observation of the feed, all districts and types."""
+    return deals.latest_revisions(_src(spark, root)).select(
+        "district", "type", "data_time", "create_time", F.col("area").cast("double").alias("area")
+    )
+
+
+def _distinct_area(df: DataFrame) -> DataFrame:
+    return df.select("city", "data_date", F.col("deal_area").cast("double").alias("deal_area")).distinct()
+
+
 def scan_inventory_snapshot(spark: SparkSession, root: str, snapshot_date: date = date(2025, 6, 21)) -> DataFrame:
     return weekly.snapshot(_src(spark, root), snapshot_date)
 

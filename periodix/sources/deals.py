@@ -101,6 +101,25 @@ def project_new_area(src: Sources, ranges: DateRanges = None, settings: ReportSe
     return p.select("city", "data_date", F.col("deal_area").cast(AREA).alias("deal_area"))
 
 
+def newest_versions(feed: DataFrame, keys: list[str]) -> DataFrame:
+    """Per observation (``keys``), the version with the latest create_time; ties: the higher area, NULL lowest.
+
+    Returns ``keys``, create_time and the parsed area. A max over an ordering
+    struct keeps one row per key with a map-side partial step, so an observation
+    with many versions is never gathered whole in one task.
+    """
+    best = feed.groupBy(*keys).agg(
+        F.max(F.struct("create_time", parse_area_text("area").alias("area"))).alias("v")
+    )
+    return best.select(*keys, F.col("v.create_time").alias("create_time"), F.col("v.area").alias("area"))
+
+
+def latest_revisions(src: Sources, ranges: DateRanges = None) -> DataFrame:
+    """(district, type, data_time, create_time, area): the newest version of every feed observation."""
+    f = src.revision_feed.where(ts_in_ranges("data_time", ranges))
+    return newest_versions(f, ["district", "type", "data_time"])
+
+
 def feed_daily_area(src: Sources, ranges: DateRanges = None, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily citywide new-home area of the feed city from the versioned observation feed.
 
@@ -113,10 +132,8 @@ def feed_daily_area(src: Sources, ranges: DateRanges = None, settings: ReportSet
         & (F.col("type") == settings.feed_type)
         & ts_in_ranges("data_time", ranges)
     )
-    latest = f.groupBy("data_time").agg(
-        F.max(F.struct("create_time", parse_area_text("area").alias("area"))).alias("v")
-    )
-    daily = latest.groupBy(F.to_date("data_time").alias("data_date")).agg(F.sum("v.area").alias("area"))
+    latest = newest_versions(f, ["data_time"])
+    daily = latest.groupBy(F.to_date("data_time").alias("data_date")).agg(F.sum("area").alias("area"))
     return daily.select(
         F.lit(settings.feed_city).alias("city"),
         "data_date",
