@@ -81,13 +81,16 @@ EXCLUSION_SETS = {"pop": ("month", "prev_month"), "yoy": ("month", "ly_month"),
 def exclusion_sets(src: Sources, report_dates, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cities failing either period of a comparison: report_date, comparison, market, city."""
     fails = zero_day_failures(src, report_dates, settings)
-    out = None
-    for name, periods in EXCLUSION_SETS.items():
-        part = fails.where(F.col("period").isin(*periods)).select(
-            "report_date", F.lit(name).alias("comparison"), "market", "city"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
+    # Each failing period lands in every comparison that uses it, in one pass
+    # over the failures rather than one union branch (and one panel build) per set.
+    sets_of = None
+    for period in dict.fromkeys(p for periods in EXCLUSION_SETS.values() for p in periods):
+        names = F.array(*[F.lit(name) for name, periods in EXCLUSION_SETS.items() if period in periods])
+        cond = F.col("period") == period
+        sets_of = F.when(cond, names) if sets_of is None else sets_of.when(cond, names)
+    return fails.select(
+        "report_date", F.explode(sets_of).alias("comparison"), "market", "city"
+    ).distinct()
 
 
 def ytd_like_for_like(
