@@ -2,7 +2,9 @@
 
 Valid official rows land in a table partitioned by ``data_date`` (so report
 scans prune to the dates they need); rejected rows go to their own quarantine
-table with the first rule they failed.
+table with the first rule they failed. Both come out of one pass: the
+deduplication (a shuffle of the whole input) runs once and a ``status``
+partition column sends each row to its table.
 """
 
 from __future__ import annotations
@@ -54,20 +56,30 @@ def flag_primary(src: Sources) -> DataFrame:
 
 
 def ingest_primary(src: Sources, out: str) -> dict[str, str]:
-    """Write valid rows (partitioned by data_date) and rejected rows below ``out``; returns both paths."""
-    flagged = flag_primary(src)
-    valid_path = os.path.join(out, "primary_valid")
-    rejected_path = os.path.join(out, "primary_rejected")
+    """Write valid and rejected rows below ``out`` in one job; returns the root and both table paths.
+
+    Layout: ``<root>/status=valid/data_date=.../`` and
+    ``<root>/status=rejected/data_date=.../``; each status folder is a table of
+    its own (a folder exists only when rows landed in it). The rebalance hint
+    lets adaptive execution cut the output into evenly sized tasks clustered by
+    date: a date holding a large share of the rows is split over many tasks
+    instead of landing in one, and small dates are packed together.
+    """
+    flagged = flag_primary(src).withColumn(
+        "status", F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
+    root = os.path.join(out, "primary")
     (
-        flagged.where(F.col("reject_reason").isNull())
-        .drop("reject_reason")
-        .repartition("data_date")
+        flagged.hint("rebalance", "status", "data_date")
         .write.mode("overwrite")
-        .partitionBy("data_date")
-        .parquet(valid_path)
+        .partitionBy("status", "data_date")
+        .parquet(root)
     )
-    flagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(rejected_path)
-    return {"valid": valid_path, "rejected": rejected_path}
+    return {
+        "root": root,
+        "valid": os.path.join(root, "status=valid"),
+        "rejected": os.path.join(root, "status=rejected"),
+    }
 
 
 PRIMARY_COLUMNS = (
@@ -78,10 +90,8 @@ PRIMARY_COLUMNS = (
 
 def read_ingested_primary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Valid and quarantined rows read back as one table with ``reject_reason``."""
-    valid = spark.read.parquet(paths["valid"]).withColumn("reject_reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(paths["rejected"])
     cols = list(PRIMARY_COLUMNS) + ["reject_reason"]
-    return valid.select(*cols).unionByName(rejected.select(*cols))
+    return spark.read.parquet(paths["root"]).select(*cols)
 
 
 def clean_secondary(src: Sources) -> DataFrame:

@@ -74,11 +74,11 @@ def merge_batch(batch: DataFrame, target: str) -> None:
     if current is not None:
         rows = current.where(F.col("data_date").isin(*touched)).select(*COLUMNS).unionByName(batch)
     merged = latest_per_key(rows).checkpoint(eager=True)
-    # The merge leaves the rows hash-partitioned by their full key, one row per
-    # key, so no task holds a whole day: a day or a city with a large share of
-    # the rows is written by many tasks, each adding files to that day's folder.
+    # Rebalance clusters the output by day in evenly sized tasks: a day holding
+    # a large share of the rows is split over several tasks, small days packed.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "data_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("data_date")
         .parquet(target)
