@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.sources.deals import clean_city
-from periodix.sources.tables import Sources
+from periodix.sources.tables import SCHEMAS, Sources
 
 PROPERTY_TYPES = ("new_residential", "new_all", "resale_residential", "resale_all")
 SEGMENTS = ("overall", "below_90sqm", "90_144sqm", "above_144sqm")
@@ -94,6 +94,17 @@ def read_ingested_primary(spark: SparkSession, paths: dict[str, str]) -> DataFra
     return spark.read.parquet(paths["root"]).select(*cols)
 
 
+def ingested_sources(src: Sources, paths: dict[str, str]) -> Sources:
+    """``src`` with primary_deals replaced by the ingested valid rows.
+
+    The valid table is partitioned by ``data_date``, so the literal date bounds
+    of every report scan become partition filters: a report reads the folders of
+    its days only, not the whole history.
+    """
+    valid = src.spark.read.schema(SCHEMAS["primary_deals"]).parquet(paths["valid"])
+    return src.with_tables(primary_deals=valid.select(*PRIMARY_COLUMNS))
+
+
 def clean_secondary(src: Sources) -> DataFrame:
     """Distinct second-source rows with ``raw_city`` as given and ``city`` without trailing ASCII blanks."""
     s = src.secondary_deals.distinct()

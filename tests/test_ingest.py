@@ -1,12 +1,15 @@
 """Ingest writes each distinct row once, valid rows and quarantined rows to their own tables."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from periodix.plans import weekly
 from periodix.session import run_folder
 from periodix.sources import ingest
 from periodix.sources.tables import Sources
+from tests.compare import diff, spark_rows
 
 
 def test_valid_and_rejected_rows_land_in_their_own_tables(spark, data_root):
@@ -22,3 +25,17 @@ def test_valid_and_rejected_rows_land_in_their_own_tables(spark, data_root):
     distinct_rows = src.primary_deals.distinct().count()
     assert valid.count() + rejected.count() == distinct_rows
     assert ingest.read_ingested_primary(spark, paths).count() == distinct_rows
+
+
+def test_reports_over_the_ingested_table_prune_days_and_match(spark, data_root):
+    src = Sources(spark, os.path.join(data_root, "odd"))
+    paths = ingest.ingest_primary(src, run_folder(spark, "test-ingest-report"))
+    ingested = ingest.ingested_sources(src, paths)
+    got_df = weekly.compare(ingested, "new", "2025-06-22")
+    plan = got_df._jdf.queryExecution().executedPlan().toString()
+    # the primary scan reads only the day folders the report needs
+    assert re.search(r"status=v.*PartitionFilters: \[[^\]]*data_date", plan), plan
+    valid_rows = ingest.flag_primary(src).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    want = spark_rows(weekly.compare(src.with_tables(primary_deals=valid_rows), "new", "2025-06-22"))
+    got = spark_rows(got_df)
+    assert got == want, diff(got, want)
