@@ -348,6 +348,11 @@ def backfill_ytd_like_for_like(spark: SparkSession, root: str) -> DataFrame:
     return monthly.ytd_like_for_like(_src(spark, root), _month_ends()).select("report_date", *YTD)
 
 
+def backfill_completeness_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly completeness audit for every Sunday of 2025, to track data gaps over time."""
+    return audit.weekly_audit_history(_src(spark, root), _sundays())
+
+
 # --- sinks and jobs --------------------------------------------------------------------------------
 
 
