@@ -21,6 +21,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "perio
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # No Python call-site capture on every Column and DataFrame call: it costs
+        # several JVM round trips each while plans are built, only to enrich errors.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
