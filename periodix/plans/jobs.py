@@ -19,7 +19,7 @@ from periodix.plans import common
 from periodix.plans.panels import market_panel
 from periodix.settings import DEFAULT_SETTINGS, ReportSettings
 from periodix.sources import deals
-from periodix.sources.sinks import write_report_table, write_table
+from periodix.sources.sinks import run_concurrently, write_report_table, write_table
 from periodix.sources.tables import Sources
 
 WEEKLY_TABLES = (
@@ -72,19 +72,16 @@ def run_weekly_report(
     if review_folder is None:
         review.save_review_snapshot(src, r, folder, settings)
     saved = review.load_review_snapshot(src.spark, folder)
+    writes = []
     if review_folder is None:
         # audit what was just saved, before anyone edits it, instead of reading the sources again
         panels = {m: saved[f"{m}_current"].unionByName(saved[f"{m}_ly"]) for m in ("new", "resale")}
         snaps = saved["inventory_current"].unionByName(saved["inventory_previous"])
-        write_report_table(
-            _tag(audit.weekly_audit(src, r, settings, panels=panels, snapshots=snaps), r),
-            os.path.join(out, "audit_weekly"),
-            settings,
-            sort=False,
-        )
+        found = _tag(audit.weekly_audit(src, r, settings, panels=panels, snapshots=snaps), r)
+        writes.append(lambda: write_report_table(found, os.path.join(out, "audit_weekly"), settings, sort=False))
     tables = review.report_from_snapshot(src, r, saved, settings)
-    for name, df in tables.items():
-        write_report_table(df, os.path.join(out, name), settings)
+    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings) for name, df in tables.items()]
+    run_concurrently(writes, settings.concurrent_writes)
     return _summary(src.spark, out, list(WEEKLY_TABLES), r)
 
 
@@ -94,21 +91,17 @@ def run_monthly_report(src: Sources, report_date, out: str, settings: ReportSett
     spans = cal.monthly_spans(e)
     folder = os.path.join(out, "review_monthly", f"report_date={e.isoformat()}")
     ranges = cal.merge_ranges([(s.start, s.end) for s in spans])
-    saved = {}
-    for market in ("new", "resale"):
-        path = os.path.join(folder, market)
-        write_table(market_panel(src, market, ranges, settings, supplement=True), path)
-        saved[market] = src.spark.read.parquet(path)
     inv = cal.monthly_inventory_dates(e)
-    snap_path = os.path.join(folder, "inventory")
-    write_table(deals.inventory_snapshots(src, list(inv.values()), settings), snap_path)
-    snaps = src.spark.read.parquet(snap_path)
-    write_report_table(
-        _tag(audit.monthly_audit(src, e, settings, panels=saved, snapshots=snaps), e),
-        os.path.join(out, "audit_monthly"),
-        settings,
-        sort=False,
+    prepared = {m: market_panel(src, m, ranges, settings, supplement=True) for m in ("new", "resale")}
+    prepared["inventory"] = deals.inventory_snapshots(src, list(inv.values()), settings)
+    paths = {name: os.path.join(folder, name) for name in prepared}
+    run_concurrently(
+        [lambda df=df, path=paths[name]: write_table(df, path) for name, df in prepared.items()],
+        settings.concurrent_writes,
     )
+    saved = {m: src.spark.read.parquet(paths[m]) for m in ("new", "resale")}
+    snaps = src.spark.read.parquet(paths["inventory"])
+    found = _tag(audit.monthly_audit(src, e, settings, panels=saved, snapshots=snaps), e)
 
     dates = [e]
     tables = {
@@ -129,6 +122,7 @@ def run_monthly_report(src: Sources, report_date, out: str, settings: ReportSett
         ),
         "ytd_like_for_like": monthly.ytd_like_for_like(src, e, settings, panels=saved),
     }
-    for name, df in tables.items():
-        write_report_table(df, os.path.join(out, name), settings)
+    writes = [lambda: write_report_table(found, os.path.join(out, "audit_monthly"), settings, sort=False)]
+    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings) for name, df in tables.items()]
+    run_concurrently(writes, settings.concurrent_writes)
     return _summary(src.spark, out, list(MONTHLY_TABLES), e)

@@ -21,7 +21,7 @@ from periodix.plans import common
 from periodix.plans import weekly
 from periodix.settings import DEFAULT_SETTINGS, ReportSettings
 from periodix.sources import deals
-from periodix.sources.sinks import row_counts, write_table
+from periodix.sources.sinks import row_counts, run_concurrently, write_table
 from periodix.sources.tables import Sources
 
 PANEL_SCHEMAS = {
@@ -67,12 +67,12 @@ def save_review_snapshot(src: Sources, report_date, folder: str, settings: Repor
     tables, shared = _prepared(src, report_date, settings)
     for p in shared:
         p.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {}
+    paths = {name: os.path.join(folder, name) for name in tables}
     try:
-        for name, df in tables.items():
-            path = os.path.join(folder, name)
-            write_table(df, path)
-            paths[name] = path
+        run_concurrently(
+            [lambda df=df, path=paths[name]: write_table(df, path) for name, df in tables.items()],
+            settings.concurrent_writes,
+        )
     finally:
         for p in shared:
             p.unpersist()

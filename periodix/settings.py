@@ -30,6 +30,8 @@ class ReportSettings:
     zero_day_den: int = 3
     # Upper bound on rows of a calendar-derived table that may be broadcast.
     broadcast_row_limit: int = 2_000_000
+    # Independent table writes of a report job submitted at the same time.
+    concurrent_writes: int = 4
     # Property types and routes of the new-home configuration.
     new_routes: dict[str, tuple[str, str]] = field(
         default_factory=lambda: {

@@ -7,6 +7,9 @@ leaves every other date untouched, so reruns and backfills are idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +55,23 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def run_concurrently(actions: list[Callable[[], None]], max_workers: int) -> None:
+    """Run independent Spark actions (table writes) from a small pool of driver threads.
+
+    Spark schedules the jobs of several driver threads side by side, so a
+    report's many small, independent writes share the executors instead of
+    queueing one after another. Every action runs to its end; the first failure
+    is raised afterwards.
+    """
+    if max_workers <= 1 or len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
