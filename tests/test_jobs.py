@@ -69,3 +69,21 @@ def test_monthly_job_matches_standalone_queries(spark, data_root, folder):
         assert got == want, f"{name}\n" + diff(got, want)
         if name in summary:
             assert summary[name] == sum(want.values())
+
+
+def test_concurrent_writes_run_every_action_and_raise_the_failure():
+    from periodix.sources.sinks import run_concurrently
+
+    done = []
+
+    def ok(i):
+        return lambda: done.append(i)
+
+    def boom():
+        raise ValueError("write failed")
+
+    with pytest.raises(ValueError, match="write failed"):
+        run_concurrently([ok(1), boom, ok(2), ok(3)], max_workers=3)
+    assert sorted(done) == [1, 2, 3]
+    run_concurrently([ok(4)], max_workers=1)
+    assert 4 in done
