@@ -22,6 +22,8 @@ SEGMENTS = ("overall", "below_90sqm", "90_144sqm", "above_144sqm")
 DATE_TYPES = ("day", "week", "month")
 DIMENSION_TYPES = ("city", "plate")
 FIGURES = ("deal_area", "deal_units", "inventory_units", "inventory_area")
+# Order of rows inside an ingested day: the filter columns of the report scans first.
+CLUSTER_COLUMNS = ("dimension_type", "date_type", "property_type", "segment", "city")
 
 
 def _not_in(col: str, values: tuple[str, ...]) -> Column:
@@ -63,7 +65,10 @@ def ingest_primary(src: Sources, out: str) -> dict[str, str]:
     its own (a folder exists only when rows landed in it). The rebalance hint
     lets adaptive execution cut the output into evenly sized tasks clustered by
     date: a date holding a large share of the rows is split over many tasks
-    instead of landing in one, and small dates are packed together.
+    instead of landing in one, and small dates are packed together. Inside a
+    task the rows are sorted by day and then by the report filter columns, so
+    the writer needs no extra sort and each file's row groups are narrow in
+    those columns.
     """
     flagged = flag_primary(src).withColumn(
         "status", F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
@@ -71,6 +76,9 @@ def ingest_primary(src: Sources, out: str) -> dict[str, str]:
     root = os.path.join(out, "primary")
     (
         flagged.hint("rebalance", "status", "data_date")
+        # rows sorted inside each day file by the columns reports filter on, so
+        # Parquet row-group statistics let a city-level scan skip district rows
+        .sortWithinPartitions("status", "data_date", *CLUSTER_COLUMNS)
         .write.mode("overwrite")
         .partitionBy("status", "data_date")
         .parquet(root)
