@@ -6,7 +6,7 @@ upstream file fails loudly instead of silently retyping a column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +59,20 @@ class Sources:
     spark: SparkSession
     root: str
     overrides: dict[str, DataFrame] | None = None
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
+        """The table as a DataFrame, read once per Sources object.
+
+        A job touches the same table in several branches (a config table
+        restricts several scans); reading it once lists its files once, which
+        matters when a table is a folder of many thousands of files.
+        """
         if self.overrides and name in self.overrides:
             return self.overrides[name]
-        return read_table(self.spark, self.root, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
     def with_tables(self, **frames: DataFrame) -> "Sources":
         merged = dict(self.overrides or {})
