@@ -212,6 +212,16 @@ def join_supplement_fill(spark: SparkSession, root: str) -> DataFrame:
     return history.filled_panels(_src(spark, root))
 
 
+def daily_source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """City-days each source supplied after reconciliation, per market and city, over the whole span."""
+    return daily.source_coverage(_src(spark, root))
+
+
+def monthly_fill_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and month of the whole span: city-days reported, zero-filled, supplemented and missing."""
+    return history.fill_summary(_src(spark, root))
+
+
 def weekly_trend_history(spark: SparkSession, root: str) -> DataFrame:
     return history.weekly_history(_src(spark, root))
 

@@ -45,3 +45,23 @@ def daily_new_deals(src: Sources, ranges: DateRanges = None, settings: ReportSet
 def daily_resale_deals(src: Sources, ranges: DateRanges = None) -> DataFrame:
     """Public shape: city, data_date, deal_units BIGINT."""
     return resale_deals(src, ranges).select("city", "data_date", "deal_units")
+
+
+def source_coverage(src: Sources, ranges: DateRanges = None, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """(market, city, source, days): how many city-days each source supplied, per market and city.
+
+    Shows how much of each city's series rests on the fallback sources, which
+    the reconciliation otherwise hides. One aggregation over the reconciled
+    days, whose winning source is already known.
+    """
+    out = None
+    for market, frame, names in (
+        ("new", new_deals(src, ranges, settings), NEW_SOURCES),
+        ("resale", resale_deals(src, ranges), RESALE_SOURCES),
+    ):
+        name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("source_rank"))
+        part = frame.groupBy("city", name_of.alias("source")).agg(F.count("*").alias("days")).select(
+            F.lit(market).alias("market"), "city", "source", "days"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -95,3 +95,19 @@ def monthly_history(src: Sources, span: Span = WHOLE_SPAN, settings: ReportSetti
         short_month_label("month_start").alias("label"),
         F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("value"),
     )
+
+
+def fill_summary(src: Sources, span: Span = WHOLE_SPAN, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per market and month: city-days reported, zero-filled, filled from the supplement, and still missing.
+
+    Tracks how much of the monthly figures comes from fills rather than
+    reports, over the whole span, from one pass over the filled panels.
+    """
+    p = filled_panels(src, span, settings)
+    source = F.col("source")
+    return p.groupBy("market", F.trunc("data_date", "MM").alias("month_start")).agg(
+        F.count_if(source == "reported").alias("reported"),
+        F.count_if(source == "zero_fill").alias("zero_filled"),
+        F.count_if(source == "supplement").alias("supplemented"),
+        F.count_if(source.isNull()).alias("missing"),
+    )
