@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from periodix.functions.numbers import growth
 from periodix.plans import calendar as cal
-from periodix.plans import daily, history, monthly, weekly
+from periodix.plans import daily, monthly, weekly
 from periodix.plans.audit import missing_cities
 from periodix.plans.panels import market_panel
 from tests.builders import feed, make_sources, primary, project, secondary, supplement
