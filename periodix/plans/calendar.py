@@ -20,6 +20,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from periodix.sources.literal import literal_table
+
 SLOT_SCHEMA = "report_date DATE, slot STRING, start_date DATE, end_date DATE"
 
 
@@ -226,7 +228,7 @@ def day_set(slots: list[Slot]) -> list[tuple[date, date]]:
 def slot_frame(spark: SparkSession, slots: list[Slot]) -> DataFrame:
     """The slots as a small table (report_date, slot, start_date, end_date)."""
     rows = [(x.report_date, x.slot, x.start, x.end) for x in slots]
-    return spark.createDataFrame(rows, SLOT_SCHEMA)
+    return literal_table(spark, rows, SLOT_SCHEMA)
 
 
 def slot_days(spark: SparkSession, slots: list[Slot], limit: int) -> DataFrame:

@@ -21,6 +21,7 @@ from periodix.plans.calendar import Slot, day_set, slot_days, slot_frame
 from periodix.plans.panels import VALUE, market_panel
 from periodix.settings import DEFAULT_SETTINGS, ReportSettings
 from periodix.sources import config, deals
+from periodix.sources.literal import literal_table
 from periodix.sources.tables import Sources
 
 SlotRule = Callable[[date], list[Slot]]
@@ -144,7 +145,8 @@ def inventory_change(
     """
     dates = sorted({d for _, c, p in pairs for d in (c, p)})
     snaps = snapshots if snapshots is not None else deals.inventory_snapshots(src, dates, settings)
-    roles = src.spark.createDataFrame(
+    roles = literal_table(
+        src.spark,
         [(r, "cur", c) for r, c, _ in pairs] + [(r, "prev", p) for r, _, p in pairs],
         "report_date DATE, role STRING, snapshot_date DATE",
     )

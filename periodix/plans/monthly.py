@@ -16,6 +16,7 @@ from periodix.plans import calendar as cal
 from periodix.plans import common
 from periodix.plans.panels import labelled_panels
 from periodix.settings import DEFAULT_SETTINGS, ReportSettings
+from periodix.sources.literal import literal_table
 from periodix.sources.tables import Sources
 
 DEFAULT_REPORT_DATE = date(2025, 6, 30)
@@ -113,7 +114,7 @@ def ytd_like_for_like(
         F.coalesce(F.sum(F.when(~F.col("dropped"), F.col("ly"))), F.lit(0)).alias("ly"),
         F.count_if("dropped").alias("excluded"),
     )
-    keys = src.spark.createDataFrame([(e, m) for e in dates for m in MARKETS], "report_date DATE, market STRING")
+    keys = literal_table(src.spark, [(e, m) for e in dates for m in MARKETS], "report_date DATE, market STRING")
     full = keys.join(agg, ["report_date", "market"], "left")
     return full.select(
         "report_date",
