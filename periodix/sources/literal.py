@@ -1,28 +1,53 @@
 """Small tables known when a job is planned: report dates, slots, roles.
 
-They are written into the plan as a literal array of rows and expanded with
+They are written into the plan as one literal array of rows and expanded with
 ``inline`` on the JVM, so building them starts no Python worker on the
 executors and needs no round trip through pickled rows; a job that uses no
-Python function then runs without any Python process on the executors. Only
-for tables whose size the caller bounds (the calendar of one run), never for
-data.
+Python function then runs without any Python process on the executors. The
+array is passed as one SQL expression, a single call however many rows it
+holds. Only for tables whose size the caller bounds (the calendar of one
+run), never for data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+@lru_cache(maxsize=64)
+def _fields(spark: SparkSession, schema: str) -> tuple[tuple[str, str], ...]:
+    struct: StructType = spark.createDataFrame([], schema).schema
+    return tuple((f.name, f.dataType.simpleString()) for f in struct.fields)
+
+
+def _sql_value(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, datetime):
+        return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
+    if isinstance(v, date):
+        return f"DATE '{v.isoformat()}'"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise TypeError(f"unsupported literal {v!r}")
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """``rows`` as a DataFrame with the DDL ``schema`` (one value per column, in order)."""
-    fields = spark.createDataFrame([], schema).schema.fields
+    fields = _fields(spark, schema)
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        return spark.range(0).selectExpr(*[f"CAST(NULL AS {t}) AS `{n}`" for n, t in fields])
     structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields, strict=True)])
+        "struct(" + ", ".join(f"CAST({_sql_value(v)} AS {t}) AS `{n}`" for v, (n, t) in zip(row, fields, strict=True)) + ")"
         for row in rows
     ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    return spark.range(1).selectExpr(f"inline(array({', '.join(structs)}))")

@@ -55,3 +55,16 @@ def test_calendar_tables_are_plan_literals(spark, sf001):
     plan = weekly.compare(Sources(spark, sf001), "new", ["2025-06-15", "2025-06-22"])._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" not in plan
     assert "inline(" in plan
+
+
+def test_literal_table_keeps_types_and_values(spark):
+    from datetime import date, datetime
+
+    from periodix.sources.literal import literal_table
+
+    rows = [(date(2024, 2, 29), "it's", 3, None, datetime(2025, 1, 2, 3, 4, 5)), (date(2025, 1, 1), "a\\b", -1, True, None)]
+    schema = "d DATE, s STRING, n BIGINT, b BOOLEAN, t TIMESTAMP_NTZ"
+    df = literal_table(spark, rows, schema)
+    assert [f.simpleString() for f in df.schema.fields] == ["d:date", "s:string", "n:bigint", "b:boolean", "t:timestamp_ntz"]
+    assert [tuple(r) for r in df.collect()] == rows
+    assert literal_table(spark, [], schema).count() == 0
