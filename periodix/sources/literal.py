@@ -1,12 +1,12 @@
 """Small tables known when a job is planned: report dates, slots, roles.
 
-They are written into the plan as one literal array of rows and expanded with
-``inline`` on the JVM, so building them starts no Python worker on the
-executors and needs no round trip through pickled rows; a job that uses no
-Python function then runs without any Python process on the executors. The
-array is passed as one SQL expression, a single call however many rows it
-holds. Only for tables whose size the caller bounds (the calendar of one
-run), never for data.
+They are written into the plan as an inline ``VALUES`` table, which Spark
+turns into a local relation while analysing the query: building them starts no
+Python worker on the executors and needs no round trip through pickled rows,
+so a job that uses no Python function runs without any Python process on the
+executors. The table is passed as one SQL statement, a single call however
+many rows it holds. Only for tables whose size the caller bounds (the
+calendar of one run), never for data.
 """
 
 from __future__ import annotations
@@ -46,8 +46,9 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     fields = _fields(spark, schema)
     if not rows:
         return spark.range(0).selectExpr(*[f"CAST(NULL AS {t}) AS `{n}`" for n, t in fields])
-    structs = [
-        "struct(" + ", ".join(f"CAST({_sql_value(v)} AS {t}) AS `{n}`" for v, (n, t) in zip(row, fields, strict=True)) + ")"
-        for row in rows
-    ]
-    return spark.range(1).selectExpr(f"inline(array({', '.join(structs)}))")
+    values = ", ".join(
+        "(" + ", ".join(_sql_value(v) for v, _ in zip(row, fields, strict=True)) + ")" for row in rows
+    )
+    raw = ", ".join(f"c{i}" for i in range(len(fields)))
+    typed = ", ".join(f"CAST(c{i} AS {t}) AS `{n}`" for i, (n, t) in enumerate(fields))
+    return spark.sql(f"SELECT {typed} FROM VALUES {values} AS t({raw})")

@@ -48,13 +48,13 @@ def test_no_cross_joins_in_report_jobs(spark, sf001):
 
 
 def test_calendar_tables_are_plan_literals(spark, sf001):
-    # report dates and slots are expanded on the JVM: no pickled rows, no Python worker
+    # report dates and slots are local relations built on the JVM: no pickled rows, no Python worker
     from periodix.plans import weekly
     from periodix.sources.tables import Sources
 
     plan = weekly.compare(Sources(spark, sf001), "new", ["2025-06-15", "2025-06-22"])._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" not in plan
-    assert "inline(" in plan
+    assert "LocalTableScan" in plan
 
 
 def test_literal_table_keeps_types_and_values(spark):
