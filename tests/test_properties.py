@@ -88,3 +88,44 @@ def test_fills_only_fill_gaps(sf_src, folder, market):
     is_fill = F.coalesce(F.col("source").isin("zero_fill", "supplement"), F.lit(False))
     assert joined.where(F.col("raw").isNull() & F.col("filled").isNotNull() & ~is_fill).count() == 0
     assert raw.count() == filled.count() == joined.count()
+
+
+DAY0 = date(2025, 1, 1)
+PANEL_ROWS = st.lists(
+    st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(0, 9), st.one_of(st.none(), st.integers(0, 5))),
+    max_size=15,
+    unique_by=lambda r: (r[0], r[1]),
+)
+SLOTS = st.lists(
+    st.tuples(st.sampled_from([date(2025, 2, 2), date(2025, 2, 9)]), st.sampled_from(["p0", "p1", "ly"]),
+              st.integers(0, 9), st.integers(0, 4)),
+    min_size=1,
+    max_size=6,
+    unique_by=lambda s: (s[0], s[1]),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=PANEL_ROWS, slots=SLOTS)
+def test_range_sums_match_brute_force(spark, rows, slots):
+    from datetime import timedelta
+
+    from periodix.operators.slots import slot_sums
+    from periodix.plans.calendar import Slot, slot_days
+
+    panel = spark.createDataFrame(
+        [(c, DAY0 + timedelta(days=d), v) for c, d, v in rows], "city STRING, data_date DATE, v BIGINT"
+    )
+    cal_slots = [Slot(r, name, DAY0 + timedelta(days=s), DAY0 + timedelta(days=s + n)) for r, name, s, n in slots]
+    names = ["p0", "p1", "ly"]
+    got = {
+        (r["report_date"], r["city"]): tuple(r[n] for n in names)
+        for r in slot_sums(panel, slot_days(spark, cal_slots, 1000), ["city"], "v", names).collect()
+    }
+    want = {}
+    for s in cal_slots:
+        for c, d, v in rows:
+            if s.start <= DAY0 + timedelta(days=d) <= s.end:
+                sums = want.setdefault((s.report_date, c), {n: 0 for n in names})
+                sums[s.slot] += v or 0
+    assert got == {k: tuple(v[n] for n in names) for k, v in want.items()}
