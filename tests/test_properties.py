@@ -129,3 +129,23 @@ def test_range_sums_match_brute_force(spark, rows, slots):
                 sums = want.setdefault((s.report_date, c), {n: 0 for n in names})
                 sums[s.slot] += v or 0
     assert got == {k: tuple(v[n] for n in names) for k, v in want.items()}
+
+
+RANGES = st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_size=8)
+
+
+@settings(max_examples=200, deadline=None)
+@given(ranges=RANGES)
+def test_merged_ranges_cover_exactly_the_same_days(ranges):
+    from datetime import timedelta
+
+    from periodix.plans.calendar import merge_ranges
+
+    as_dates = [(DAY0 + timedelta(days=s), DAY0 + timedelta(days=e)) for s, e in ranges]
+    merged = merge_ranges(as_dates)
+    days = {s + timedelta(days=i) for s, e in as_dates if s <= e for i in range((e - s).days + 1)}
+    got = {s + timedelta(days=i) for s, e in merged for i in range((e - s).days + 1)}
+    assert got == days
+    # sorted, disjoint and not adjacent, so every scan bound is as tight as it can be
+    for (s1, e1), (s2, e2) in zip(merged, merged[1:]):
+        assert s1 <= e1 and e1 + timedelta(days=1) < s2
