@@ -92,13 +92,19 @@ def run_monthly_report(src: Sources, report_date, out: str, settings: ReportSett
     folder = os.path.join(out, "review_monthly", f"report_date={e.isoformat()}")
     ranges = cal.merge_ranges([(s.start, s.end) for s in spans])
     inv = cal.monthly_inventory_dates(e)
-    prepared = {m: market_panel(src, m, ranges, settings, supplement=True) for m in ("new", "resale")}
-    prepared["inventory"] = deals.inventory_snapshots(src, list(inv.values()), settings)
+    # the deal tables are read once, cut to the report's days, for both panels and the snapshots
+    scoped, kept = deals.report_scope(src, ranges, list(inv.values()))
+    prepared = {m: market_panel(scoped, m, ranges, settings, supplement=True) for m in ("new", "resale")}
+    prepared["inventory"] = deals.inventory_snapshots(scoped, list(inv.values()), settings)
     paths = {name: os.path.join(folder, name) for name in prepared}
-    run_concurrently(
-        [lambda df=df, path=paths[name]: write_table(df, path) for name, df in prepared.items()],
-        settings.concurrent_writes,
-    )
+    try:
+        run_concurrently(
+            [lambda df=df, path=paths[name]: write_table(df, path) for name, df in prepared.items()],
+            settings.concurrent_writes,
+        )
+    finally:
+        for df in kept:
+            df.unpersist()
     saved = {m: src.spark.read.parquet(paths[m]) for m in ("new", "resale")}
     snaps = src.spark.read.parquet(paths["inventory"])
     found = _tag(audit.monthly_audit(src, e, settings, panels=saved, snapshots=snaps), e)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -200,3 +201,22 @@ def latest_supplement(src: Sources, ranges: DateRanges = None) -> DataFrame:
     """
     s = src.supplement.where(in_ranges("data_date", ranges))
     return s.groupBy("market", "city", "data_date").agg(F.max_by("value", "row_no").alias("value"))
+
+
+def report_scope(src: Sources, ranges: DateRanges, dates: list[date] | None = None) -> tuple[Sources, list[DataFrame]]:
+    """``src`` with the two deal tables cut to the city-level daily rows of one report's days, and kept.
+
+    A report job derives several tables from the same days (new-home and resale
+    panels, inventory snapshots); each would otherwise scan the deal tables on
+    its own. The cut is read once, with the day bounds pushed into the scan,
+    and kept (memory, spilling to disk) for all of them. The caller unpersists
+    the returned frames when its writes are done.
+    """
+    days = in_ranges("data_date", ranges)
+    if dates:
+        days = days | F.col("data_date").isin(*sorted(set(dates)))
+    city_days = (F.col("date_type") == "day") & (F.col("dimension_type") == "city") & days
+    kept = [src.primary_deals.where(city_days), src.secondary_deals.where(city_days)]
+    for df in kept:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    return src.with_tables(primary_deals=kept[0], secondary_deals=kept[1]), kept
