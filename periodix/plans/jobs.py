@@ -92,8 +92,8 @@ def run_monthly_report(src: Sources, report_date, out: str, settings: ReportSett
     folder = os.path.join(out, "review_monthly", f"report_date={e.isoformat()}")
     ranges = cal.merge_ranges([(s.start, s.end) for s in spans])
     inv = cal.monthly_inventory_dates(e)
-    # the deal tables are read once, cut to the report's days, for both panels and the snapshots
-    scoped, kept = deals.report_scope(src, ranges, list(inv.values()))
+    # optionally read the deal tables once, cut to the report's days, for both panels and the snapshots
+    scoped, kept = deals.report_scope(src, ranges, list(inv.values()), settings.share_report_scans)
     prepared = {m: market_panel(scoped, m, ranges, settings, supplement=True) for m in ("new", "resale")}
     prepared["inventory"] = deals.inventory_snapshots(scoped, list(inv.values()), settings)
     paths = {name: os.path.join(folder, name) for name in prepared}

@@ -62,13 +62,17 @@ def save_review_snapshot(src: Sources, report_date, folder: str, settings: Repor
     The current and last-year tables of a market are cut from one panel, and the
     two inventory tables from one snapshot scan; each of these is computed once
     and kept (memory, spilling to disk) for its two writes. Prepared panels hold
-    one row per city and day, so they stay small next to the sources. The deal
-    tables are read once for all of them, cut to the report's days.
+    one row per city and day, so they stay small next to the sources. With
+    ``share_report_scans`` the deal tables are read once for all of them, cut to
+    the report's days.
     """
     r = cal.check_weekly(report_date)
     spans = cal.weekly_spans(r)
     scoped, kept = deals.report_scope(
-        src, cal.merge_ranges([(x.start, x.end) for x in spans]), list(cal.weekly_inventory_dates(r).values())
+        src,
+        cal.merge_ranges([(x.start, x.end) for x in spans]),
+        list(cal.weekly_inventory_dates(r).values()),
+        settings.share_report_scans,
     )
     tables, shared = _prepared(scoped, r, settings)
     shared += kept

@@ -32,6 +32,10 @@ class ReportSettings:
     broadcast_row_limit: int = 2_000_000
     # Independent table writes of a report job submitted at the same time.
     concurrent_writes: int = 4
+    # Read the deal tables once per report job, cut to the report's days and kept
+    # for all its panels. Worth it on sources not partitioned by day; on the
+    # ingested, day-partitioned copy each scan already reads only its days.
+    share_report_scans: bool = False
     # Property types and routes of the new-home configuration.
     new_routes: dict[str, tuple[str, str]] = field(
         default_factory=lambda: {

@@ -203,15 +203,20 @@ def latest_supplement(src: Sources, ranges: DateRanges = None) -> DataFrame:
     return s.groupBy("market", "city", "data_date").agg(F.max_by("value", "row_no").alias("value"))
 
 
-def report_scope(src: Sources, ranges: DateRanges, dates: list[date] | None = None) -> tuple[Sources, list[DataFrame]]:
+def report_scope(
+    src: Sources, ranges: DateRanges, dates: list[date] | None = None, enabled: bool = True
+) -> tuple[Sources, list[DataFrame]]:
     """``src`` with the two deal tables cut to the city-level daily rows of one report's days, and kept.
 
     A report job derives several tables from the same days (new-home and resale
     panels, inventory snapshots); each would otherwise scan the deal tables on
     its own. The cut is read once, with the day bounds pushed into the scan,
     and kept (memory, spilling to disk) for all of them. The caller unpersists
-    the returned frames when its writes are done.
+    the returned frames when its writes are done. With ``enabled`` false,
+    ``src`` is returned unchanged and nothing is kept.
     """
+    if not enabled:
+        return src, []
     days = in_ranges("data_date", ranges)
     if dates:
         days = days | F.col("data_date").isin(*sorted(set(dates)))

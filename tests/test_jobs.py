@@ -6,6 +6,7 @@ sources. Both routes must agree, on the regular and on the odd tables.
 """
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from periodix import catalog
 from periodix.plans import jobs
 from periodix.session import run_folder
+from periodix.settings import DEFAULT_SETTINGS
 from periodix.sources.tables import Sources
 from tests.compare import diff, spark_rows
 
@@ -41,11 +43,16 @@ def _written(spark, out, name, report_date, columns):
     return spark.read.parquet(os.path.join(out, name)).where(F.col("report_date") == F.lit(report_date)).select(*columns)
 
 
+@pytest.mark.parametrize("shared", [False, True])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_weekly_job_matches_standalone_queries(spark, data_root, folder):
+def test_weekly_job_matches_standalone_queries(spark, data_root, folder, shared):
     root = os.path.join(data_root, folder)
     out = run_folder(spark, "test-weekly-job")
-    summary = {r["table"]: r["row_count"] for r in jobs.run_weekly_report(Sources(spark, root), catalog.WEEKLY_DATE, out).collect()}
+    settings = replace(DEFAULT_SETTINGS, share_report_scans=shared)
+    summary = {
+        r["table"]: r["row_count"]
+        for r in jobs.run_weekly_report(Sources(spark, root), catalog.WEEKLY_DATE, out, settings).collect()
+    }
     assert set(summary) == set(jobs.WEEKLY_TABLES)
     for name, query in WEEKLY.items():
         want_df = query(spark, root)
@@ -56,11 +63,16 @@ def test_weekly_job_matches_standalone_queries(spark, data_root, folder):
             assert summary[name] == sum(want.values())
 
 
+@pytest.mark.parametrize("shared", [False, True])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_monthly_job_matches_standalone_queries(spark, data_root, folder):
+def test_monthly_job_matches_standalone_queries(spark, data_root, folder, shared):
     root = os.path.join(data_root, folder)
     out = run_folder(spark, "test-monthly-job")
-    summary = {r["table"]: r["row_count"] for r in jobs.run_monthly_report(Sources(spark, root), catalog.MONTHLY_DATE, out).collect()}
+    settings = replace(DEFAULT_SETTINGS, share_report_scans=shared)
+    summary = {
+        r["table"]: r["row_count"]
+        for r in jobs.run_monthly_report(Sources(spark, root), catalog.MONTHLY_DATE, out, settings).collect()
+    }
     assert set(summary) == set(jobs.MONTHLY_TABLES)
     for name, query in MONTHLY.items():
         want_df = query(spark, root)
