@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "periodix") -> SparkSession:
-    """A local session for development and tests: UTC, adaptive execution on, no web UI."""
+    """A local session for development and tests: UTC, adaptive execution on, no web UI.
+
+    ``spark.checkpoint.dir`` is fixed when a session starts, so a local run gets a
+    fresh folder here; everything runs on one machine, which makes it shared.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -21,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "perio
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix=f"{app}-shared-"))
         # No Python call-site capture on every Column and DataFrame call: it costs
         # several JVM round trips each while plans are built, only to enrich errors.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,8 +9,6 @@ from periodix.session import local_session
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app="periodix-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="periodix-ckpt-"))
     yield s
 
 
