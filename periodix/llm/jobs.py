@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
-from periodix.llm import mixing
+from periodix.llm import mixing, pseudonyms
 from periodix.session import run_folder
 
 
@@ -30,3 +30,9 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     mixed = mixing.mix(docs, weights=[5, 2, 1], share=1.5, most_copies=2)
     return mixed.withColumnRenamed("id", "doc_id")
+
+
+def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms that link equal values."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    return pseudonyms.pseudonymise(docs, key="periodix")
