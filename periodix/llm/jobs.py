@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
-from periodix.llm import mixing, pseudonyms
+from periodix.llm import decontaminate, mixing, pseudonyms
 from periodix.session import run_folder
 
 
@@ -36,3 +36,17 @@ def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms that link equal values."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return pseudonyms.pseudonymise(docs, key="periodix")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """What each document shares with benchmark items in windows of 13 words; contaminated from 5 % of its words."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = decontaminate.find_items(docs, _table(spark, root, "benchmark"), length=13)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated(share=0.05).alias("contaminated"),
+    )
