@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
-from periodix.llm import decontaminate, mixing, pseudonyms
+from periodix.llm import decontaminate, mixing, pseudonyms, samples, toxicity
 from periodix.session import run_folder
 
 
@@ -50,3 +50,18 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated(share=0.05).alias("contaminated"),
     )
+
+
+def _toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Trained on at most 3,000 toxic and 6,000 ordinary documents."""
+    texts = samples.labelled_texts(docs, labels, F.col("toxic"), {1: 3_000, 0: 6_000})
+    return toxicity.train(texts[1], texts[0])
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels; the rest is held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = _toxicity_model(docs, _table(spark, root, "labels").where(~held_out))
+    scored = toxicity.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
