@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
-from periodix.llm import decontaminate, mixing, pseudonyms, samples, toxicity
+from periodix.llm import decontaminate, language, mixing, pseudonyms, samples, toxicity
 from periodix.session import run_folder
 
 
@@ -65,3 +65,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = _toxicity_model(docs, _table(spark, root, "labels").where(~held_out))
     scored = toxicity.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from about 150 documents of each language; a quarter is held out."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(samples.balanced_texts(docs.where(~held_out), "lang", per_value=150))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -22,3 +22,18 @@ def labelled_texts(
         rows = docs.join(F.broadcast(drawn), F.col(id_column) == F.col("_id"), "left_semi").where(F.length(text_column) > 0)
         texts[value] = sorted(r[0] for r in rows.select(text_column).collect())
     return texts
+
+
+def balanced_texts(docs: DataFrame, label: str, per_value: int, id_column: str = "doc_id", text_column: str = "text") -> list[tuple[str, str]]:
+    """About ``per_value`` texts of every value of the column ``label``, as (value, text), the same on every run.
+
+    Rows are drawn by the hash of their id, at a rate that follows from how
+    many rows a value has. Null labels and null or empty texts are left out.
+    """
+    rows = docs.where(F.col(label).isNotNull() & (F.length(text_column) > 0))
+    rates = {r[0]: min(1.0, per_value / r[1]) for r in rows.groupBy(label).count().collect()}
+    if not rates:
+        return []
+    rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.col(label)]
+    drawn = rows.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < rate * (1 << 20))
+    return sorted((r[0], r[1]) for r in drawn.select(label, text_column).collect())
