@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
-from periodix.llm import decontaminate, language, mixing, pseudonyms, samples, toxicity
+from periodix.llm import decontaminate, language, mixing, near_duplicates, pseudonyms, samples, toxicity
 from periodix.session import run_folder
 
 
@@ -74,3 +74,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(samples.balanced_texts(docs.where(~held_out), "lang", per_value=150))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing 90 % of their three-word shingles."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), length=3, percent=90)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
