@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
-from periodix.llm import decontaminate, language, mixing, near_duplicates, pseudonyms, samples, toxicity
+from periodix.llm import decontaminate, language, line_dedup, mixing, near_duplicates, pseudonyms, samples, toxicity
 from periodix.session import run_folder
 
 
@@ -80,3 +80,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by sharing 90 % of their three-word shingles."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), length=3, percent=90)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line, up to one word."""
+    return line_dedup.remove_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
