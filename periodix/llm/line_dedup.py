@@ -19,7 +19,8 @@ from periodix.llm.stored import stored
 
 #: One changed word in five or more leaves lines at least 80 % the same.
 FEWEST_WORDS = 5
-#: Blocks of up to this many words have each word left out in turn.
+#: Blocks of up to this many words have each word left out in turn. So have those of
+#: one word more, which may be the longer one of a pair, but they are narrowed as well.
 SHORT = 12
 LINE = ["doc", "line"]
 
@@ -88,12 +89,12 @@ def _later_near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     blocks = found.select(*LINE, "at.text_key", "at.key", F.expr("slice(words, at.from, at.size)").alias("words"))
     blocks = stored(blocks, "line-blocks")
-    short = blocks.where(F.size("words") <= SHORT)
+    short = blocks.where(F.size("words") <= SHORT + 1)
     while not (wide := blocks.where(F.size("words") > SHORT)).isEmpty():
         wide = wide.select(*LINE, "text_key", "words", F.explode(_without_block("words", "key")).alias("v"))
         wide = wide.select(*LINE, "text_key", "v.key", F.expr("slice(words, v.from, v.size)").alias("words"))
         blocks = stored(_shared(wide, "words"), "line-blocks")
-        short = short.unionByName(blocks.where(F.size("words") <= SHORT))
+        short = short.unionByName(blocks.where(F.size("words") <= SHORT + 1))
 
     every = short.select(*LINE, "text_key", "words", F.explode(_without_word("words", "key")).alias("v"))
     every = every.select(*LINE, "text_key", "words", "v.key", "v.at")
