@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
-from periodix.llm import decontaminate, language, line_dedup, mixing, near_duplicates, pseudonyms, samples, toxicity
+from periodix.llm import (
+    decontaminate,
+    language,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    repeated_passages,
+    samples,
+    toxicity,
+)
 from periodix.session import run_folder
 
 
@@ -85,3 +95,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line, up to one word."""
     return line_dedup.remove_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur twice, as counts and a digest."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"), length=400)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
