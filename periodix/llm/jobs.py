@@ -15,10 +15,12 @@ from periodix.llm import (
     mixing,
     near_duplicates,
     pseudonyms,
+    quality,
     repeated_passages,
     samples,
     toxicity,
 )
+from periodix.llm.stored import stored
 from periodix.session import run_folder
 
 
@@ -62,7 +64,7 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Trained on at most 3,000 toxic and 6,000 ordinary documents."""
     texts = samples.labelled_texts(docs, labels, F.col("toxic"), {1: 3_000, 0: 6_000})
     return toxicity.train(texts[1], texts[0])
@@ -72,7 +74,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labels; the rest is held out."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = _toxicity_model(docs, _table(spark, root, "labels").where(~held_out))
+    model = toxicity_model(docs, _table(spark, root, "labels").where(~held_out))
     scored = toxicity.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -103,3 +105,16 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its text, its source and its language section of the source.
+
+    The classifier is fitted to about 20,000 labelled documents.
+    """
+    docs = stored(quality.with_features(_table(spark, root, "documents").select("doc_id", "source", "lang", "text")).drop("text"), "quality-features")
+    labels = _table(spark, root, "labels").where("quality is not null").select("doc_id", "quality")
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit((1 << 20) * min(1.0, 20_000 / max(1, labels.count()))))
+    model = quality.train(sorted((r[0], r[1]) for r in docs.join(labels, "doc_id").select("features", "quality").collect()))
+    scored = quality.score_quality(docs, model, host=F.col("source"), section=F.col("lang"))
+    return scored.withColumn("good", F.col("score") >= 0.5)
