@@ -25,32 +25,32 @@ SHORT = 12
 LINE = ["doc", "line"]
 
 
-def _block(n: str) -> str:
-    """SQL of the block length for ``n`` words: the power of two that goes 4 to 7 times into it."""
-    return f"shiftleft(1, length(bin({n})) - 3)"
+def _kept(words: str) -> Column:
+    """What the variants of ``words`` keep: an array of how many words from the start and from the end.
 
-
-def _without_block(words: str, seed: str) -> Column:
-    """Variants of ``words`` with a block left out: an array of (key, from, size).
-
-    What is kept are whole blocks counted from either end. A line that may be
-    the longer one of a pair also makes the variants of a line one word shorter.
+    Both are multiples of a block length, the power of two that goes 4 to 7
+    times into the number of words. A line that may be the longer one of a pair
+    also makes the variants of a line one word shorter.
     """
 
-    def variants(n: str) -> str:
-        b, k = _block(n), f"(({n}) div {_block(n)})"
-        before, after = f"i * {b}", f"({k} - 1 - i) * {b}"
-        return (
-            f"transform(sequence(0, {k} - 1), i -> named_struct("
-            f"'key', xxhash64({seed}, {before}, slice({words}, 1, {before}), {after}, "
-            f"slice({words}, size({words}) - {after} + 1, {after})), "
-            f"'from', {before} + 1, 'size', size({words}) - {before} - {after}))"
-        )
+    def ends(n: str) -> str:
+        block = f"shiftleft(1, int(floor(log2({n}) + 1e-9)) - 2)"
+        return f"transform(array({block}), b -> transform(sequence(0, {n} div b - 1), i -> named_struct('a', i * b, 'b', ({n} div b - 1 - i) * b)))[0]"
 
     n = f"size({words})"
-    shorter = f"({n} - 1)"
-    same = f"{_block(n)} = {_block(shorter)} and {n} div {_block(n)} = {shorter} div {_block(shorter)}"
-    return F.expr(f"if({same}, {variants(n)}, concat({variants(n)}, {variants(shorter)}))")
+    return F.expr(f"array_distinct(concat({ends(n)}, {ends(f'({n} - 1)')}))")
+
+
+def _keys(words: str, kept: str, seed: str) -> Column:
+    """Hashes of the variants of ``words`` that keep what ``kept`` says."""
+    return F.expr(
+        f"transform({kept}, k -> xxhash64({seed}, k.a, slice({words}, 1, k.a), k.b, slice({words}, size({words}) - k.b + 1, k.b)))"
+    )
+
+
+def _left_out(words: str, kept: str) -> Column:
+    """The block of ``words`` that a variant leaves out."""
+    return F.expr(f"slice({words}, {kept}.a + 1, size({words}) - {kept}.a - {kept}.b)")
 
 
 def _without_word(words: str, seed: str) -> Column:
@@ -72,28 +72,28 @@ def _one_word_apart(a: str, b: str, at: str) -> Column:
     )
 
 
-def _shared(variants: DataFrame, *more: str) -> DataFrame:
+def _shared(variants: DataFrame) -> DataFrame:
     """Rows whose key occurs on more than one line."""
     keys = variants.groupBy("key").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi")).where("lo < hi")
-    return variants.join(keys.select("key"), "key").select(*LINE, "text_key", "key", *more)
+    return variants.join(keys.select("key"), "key")
 
 
 def _later_near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Of the distinct lines in ``firsts``, those within one word of an earlier one: doc, line."""
-    variants = firsts.select(*LINE, "text_key", F.inline("variants"))
-    places = _shared(variants, "from", "size").groupBy("doc", "line").agg(F.collect_set(F.struct("key", "from", "size", "text_key")).alias("at"))
-    places = places.groupBy("doc").agg(F.collect_list(F.struct("line", "at")).alias("lines"))
-    found = docs.select("doc", F.split("text", "\n").alias("all")).join(places, "doc")
-    found = found.select("doc", F.explode("lines").alias("l"), "all").select(
-        "doc", "l.line", F.explode("l.at").alias("at"), F.split(F.expr("all[l.line]"), " ").alias("words")
-    )
-    blocks = found.select(*LINE, "at.text_key", "at.key", F.expr("slice(words, at.from, at.size)").alias("words"))
+    places = _shared(firsts.select("text_key", F.posexplode("keys").alias("variant", "key")))
+    places = places.groupBy("text_key").agg(F.collect_set(F.struct("variant", "key")).alias("at"))
+    places = firsts.drop("keys").join(places, "text_key").groupBy("doc").agg(F.collect_list(F.struct("line", "text_key", "at")).alias("lines"))
+    found = docs.join(places, "doc").select("doc", F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
+    found = found.select("doc", "l.line", "l.text_key", "l.at", F.split(F.expr("all[l.line]"), " ").alias("words"))
+    found = found.withColumn("kept", _kept("words")).select(*LINE, "text_key", "words", "kept", F.explode("at").alias("at"))
+    blocks = found.withColumn("k", F.expr("kept[at.variant]")).select(*LINE, "text_key", "at.key", _left_out("words", "k").alias("words"))
     blocks = stored(blocks, "line-blocks")
     short = blocks.where(F.size("words") <= SHORT + 1)
     while not (wide := blocks.where(F.size("words") > SHORT)).isEmpty():
-        wide = wide.select(*LINE, "text_key", "words", F.explode(_without_block("words", "key")).alias("v"))
-        wide = wide.select(*LINE, "text_key", "v.key", F.expr("slice(words, v.from, v.size)").alias("words"))
-        blocks = stored(_shared(wide, "words"), "line-blocks")
+        wide = wide.withColumn("kept", _kept("words")).withColumn("keys", _keys("words", "kept", "key"))
+        wide = wide.select(*LINE, "text_key", "words", F.explode(F.arrays_zip("kept", "keys")).alias("v"))
+        wide = wide.select(*LINE, "text_key", F.col("v.keys").alias("key"), _left_out("words", "v.kept").alias("words"))
+        blocks = stored(_shared(wide), "line-blocks")
         short = short.unionByName(blocks.where(F.size("words") <= SHORT + 1))
 
     every = short.select(*LINE, "text_key", "words", F.explode(_without_word("words", "key")).alias("v"))
@@ -119,17 +119,16 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     doc = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
     texts = docs.select(doc.alias("doc"), F.col(text_column).alias("text"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words")).where("trim(words) != ''")
-    lines = lines.select(
-        *LINE, F.xxhash64("words").alias("text_key"), F.xxhash64(F.lit(1), "words").alias("text_check"), F.split("words", " ").alias("words")
-    )
-    variants = F.when(F.size("words") >= FEWEST_WORDS, _without_block("words", "0"))
-    lines = stored(lines.select(*LINE, "text_key", "text_check", variants.alias("variants")), "lines")
     same = ["text_key", "text_check"]
-    firsts = lines.groupBy(*same).agg(F.min(F.struct(*LINE)).alias("first"), F.first("variants").alias("variants"))
-    firsts = stored(firsts.select(*same, "first.doc", "first.line", "variants"), "distinct-lines")
+    lines = lines.select(*LINE, F.xxhash64("words").alias("text_key"), F.xxhash64(F.lit(1), "words").alias("text_check"), "words")
+    firsts = lines.withColumn("words", F.split("words", " "))
+    firsts = firsts.withColumn("kept", F.when(F.size("words") >= FEWEST_WORDS, _kept("words")))
+    firsts = firsts.withColumn("keys", _keys("words", "kept", "0"))
+    firsts = firsts.groupBy(*same).agg(F.min(F.struct(*LINE)).alias("first"), F.first("keys").alias("keys"))
+    firsts = stored(firsts.select(*same, "first.doc", "first.line", "keys"), "distinct-lines")
     near = stored(_later_near_copies(texts, firsts), "near-lines")
 
-    kept = firsts.drop("variants").join(near, LINE, "left_anti").withColumn("kept", F.struct(*LINE)).select(*same, "kept")
+    kept = firsts.drop("keys").join(near, LINE, "left_anti").withColumn("kept", F.struct(*LINE)).select(*same, "kept")
     removed = lines.join(kept, same, "left").where(~F.struct(*LINE).eqNullSafe(F.col("kept")))
     removed = removed.groupBy("doc").agg(F.collect_set("line").alias("_removed"))
     out = docs.drop("n_lines", "n_removed").withColumn("doc", doc).join(removed, "doc", "left").drop("doc")
