@@ -4,12 +4,13 @@ A byte goes if it lies in any string of ``length`` bytes that also starts
 somewhere else, in the same text or another.
 
 Every window of ``length`` bytes is filed under one of its substrings, the one
-of half that length with the smallest hash. Neighbouring windows mostly share
+of a third of that length with the smallest hash. Neighbouring windows mostly share
 it, so a text is a row of short runs of windows, and equal windows always lie
 in runs filed under the same substring. First whole runs are compared by hash:
-that settles texts without repeats and the inside of long copies. Only runs
-that are filed together but differ as a whole, where copies begin, end or
-change, are then compared window by window.
+that settles texts without repeats and the inside of long copies. Runs that are
+filed together but differ as a whole, where copies begin, end or change, are
+cut into parts at fixed distances from the substring and compared part by part;
+only parts that still differ are compared window by window.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from periodix.llm.stored import stored
 
 #: Bytes of text handled at once.
 PIECE = 1_000_000
+#: Windows in a part of a run.
+PART = 16
 #: Odd, so it has an inverse modulo 2**64.
 BASE = 0xD6E8FEB86659FD93
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -79,21 +82,21 @@ def _pieces(raw: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _runs(raw: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows filed under one substring: its hash, the whole run's hash, first and last window start."""
+    """Runs of windows filed under one substring: its hash, the whole run's hash, first and last window start, and where it is."""
     parts = []
-    half = length // 2
+    key = length // 3
     for offset, code in _pieces(raw, length):
         if len(code) < length:
             continue
         hashes = Hashes(code)
-        short = hashes.windows(half)
-        place = _smallest(short, length - half + 1)
+        short = hashes.windows(key)
+        place = _smallest(short, length - key + 1)
         first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
         last = np.r_[first[1:], len(place)] - 1
-        parts.append((short[place[first]], hashes.of(first, last + length), first + offset, last + offset))
+        parts.append((short[place[first]], hashes.of(first, last + length), first + offset, last + offset, place[first] + offset))
     if not parts:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none
+        return none, none, none, none, none
     return tuple(np.concatenate(x).astype(np.int64, copy=False).view(np.int64) for x in zip(*parts))
 
 
@@ -107,56 +110,72 @@ def _all_runs(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column(1)):
-                file, whole, first, last = _runs(_bytes(text.as_py()), length)
+                file, whole, first, last, place = _runs(_bytes(text.as_py()), length)
                 if len(file):
                     ids = pa.repeat(batch.column(0)[i], len(file))
-                    columns = [ids, pa.array(file), pa.array(whole), pa.array(first), pa.array(last)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", "file", "whole", "first", "last"])
+                    columns = [ids, pa.array(file), pa.array(whole), pa.array(first), pa.array(last), pa.array(place)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "file", "whole", "first", "last", "place"])
 
-    return texts.mapInArrow(run, f"id {kind}, file bigint, whole bigint, first bigint, last bigint")
+    return texts.mapInArrow(run, f"id {kind}, file bigint, whole bigint, first bigint, last bigint, place bigint")
 
 
-def _windows_of_runs(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Hash of every window of the given runs: file, window, id, start."""
+def _parts_of_runs(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The given runs in parts: id, file, part, whole (the part's hash), first window start and all window hashes."""
     kind = texts.schema["id"].dataType.simpleString()
-    rows = texts.join(runs.groupBy("id").agg(F.collect_list(F.struct("file", "first", "last")).alias("runs")), "id")
+    rows = texts.join(runs.groupBy("id").agg(F.collect_list(F.struct("file", "first", "last", "place")).alias("runs")), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 raw, runs = _bytes(batch.column(1)[i].as_py()), batch.column(2)[i].values
-                file, first, last = (runs.field(k).to_numpy() for k in range(3))
+                fields = [runs.field(k).to_numpy() for k in range(4)]
                 for offset, code in _pieces(raw, length):
-                    here = (first >= offset) & (first < offset + PIECE)
+                    here = (fields[1] >= offset) & (fields[1] < offset + PIECE)
                     if not here.any():
                         continue
-                    size = (last - first + 1)[here]
-                    start = np.repeat(first[here] - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
-                    window = Hashes(code).windows(length)[start - offset].view(np.int64)
-                    columns = [pa.repeat(batch.column(0)[i], len(start)), pa.array(np.repeat(file[here], size)), pa.array(window), pa.array(start)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", "file", "window", "start"])
-
-    return rows.select("id", "text", "runs").mapInArrow(run, f"id {kind}, file bigint, window bigint, start bigint")
+                    file, first, last, place = (f[here] for f in fields)
+                    size = last - first + 1
+                    of = np.repeat(np.arange(len(size)), size)
+                    start = np.arange(len(of)) - (np.cumsum(size) - size)[of] + first[of]
+                    part = (place[of] - start) // PART
+                    begin = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (part[1:] != part[:-1])])
+                    end = np.r_[begin[1:], len(of)]
+                    hashes = Hashes(code)
+                    whole = hashes.of(start[begin] - offset, start[end - 1] - offset + length)
+                    windows = pa.array(hashes.windows(length)[start - offset].view(np.int64))
+                    lists = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(of)], pa.int32()), windows)
+                    columns = [pa.repeat(batch.column(0)[i], len(begin)), pa.array(file[of[begin]]), pa.array(part[begin])]
+                    columns += [pa.array(whole.view(np.int64)), pa.array(start[begin]), lists]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "file", "part", "whole", "first", "windows"])
+
+    schema = f"id {kind}, file bigint, part bigint, whole bigint, first bigint, windows array<bigint>"
+    return rows.select("id", "text", "runs").mapInArrow(run, schema)
+
+
+def _settle(rows: DataFrame, together: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``whole`` occurs again, and one row per ``whole`` of those that share ``together`` but differ."""
+    wholes = rows.groupBy(*together, "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "first")).alias("one"))
+    wholes = stored(wholes, name)
+    settled = rows.join(wholes.where("copies > 1").select(*together, "whole"), [*together, "whole"])
+    still = wholes.groupBy(*together).agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
+    still = wholes.join(still.where("kinds > 1 and fewest = 1"), together).select(*together, "one.id", "one.first")
+    return settled, rows.join(still, [*together, "id", "first"])
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Spans of repeated windows of the texts (id, text): id, first and last window start."""
-    runs = stored(_all_runs(texts, length), "window-runs")
-    wholes = runs.groupBy("file", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "first")).alias("one")
-    )
-    wholes = stored(wholes, "distinct-runs")
-    copied = wholes.where("copies > 1").select("file", "whole")
-    settled = runs.join(copied, ["file", "whole"]).select("id", "first", "last")
-
-    # One run stands for its copies where others are filed with it.
-    open_files = wholes.groupBy("file").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1")
-    compare = wholes.join(open_files, "file").select("file", "copies", "one.id", "one.first")
-    compare = runs.join(compare, ["id", "file", "first"]).select("id", "file", "first", "last")
-    windows = stored(_windows_of_runs(texts, compare, length), "windows")
+    """Spans of repeated windows of the texts (id, text): id, first and last window start.
+
+    Where whole runs or parts are copies, one of them stands for all in the next comparison.
+    """
+    runs, differing = _settle(stored(_all_runs(texts, length), "window-runs"), ["file"], "distinct-runs")
+    parts = stored(_parts_of_runs(texts, differing, length), "run-parts")
+    same, differing = _settle(parts, ["file", "part"], "distinct-parts")
+    windows = differing.select("id", "file", "first", F.posexplode("windows").alias("at", "window"))
     twice = windows.groupBy("file", "window").agg(F.count("*").alias("n")).where("n > 1").select("file", "window")
-    found = windows.join(twice, ["file", "window"]).select("id", F.col("start").alias("first"), F.col("start").alias("last"))
-    return settled.unionByName(found)
+    start = F.col("first") + F.col("at")
+    found = windows.join(twice, ["file", "window"]).select("id", start.alias("first"), start.alias("last"))
+    same = same.select("id", "first", (F.col("first") + F.size("windows") - 1).alias("last"))
+    return runs.select("id", "first", "last").unionByName(same).unionByName(found)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
