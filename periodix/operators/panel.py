@@ -27,8 +27,11 @@ def date_spine(cities: DataFrame, ranges: list[tuple[date, date]]) -> DataFrame:
     """Every row of ``cities`` (distinct on all its columns) paired with every day of ``ranges``.
 
     The days are generated on the executors by ``explode(sequence)``, per city row.
+    The few city rows are dealt out over all cores first, since each becomes as
+    many rows as there are days.
     """
-    return cities.distinct().select("*", F.explode(days_array(ranges)).alias("data_date"))
+    tasks = max(2, cities.sparkSession.sparkContext.defaultParallelism)
+    return cities.repartition(tasks, *cities.columns).distinct().select("*", F.explode(days_array(ranges)).alias("data_date"))
 
 
 def densify(spine: DataFrame, facts: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -81,7 +81,9 @@ def _grid(weeks: DataFrame, markets: list[str]) -> DataFrame:
 def monthly_history(src: Sources, span: Span = WHOLE_SPAN, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per market and calendar month of ``span``: the filled total and its 'yy-M' label."""
     p = filled_panels(src, span, settings)
-    sums = p.groupBy("market", F.trunc("data_date", "MM").alias("month_start")).agg(F.sum("value").alias("value"))
+    sums = p.groupBy("market", F.trunc("data_date", "MM").alias("month_start")).agg(
+        F.sum(F.col("value").cast("decimal(24,6)")).alias("value")
+    )
     s, e = span
     months = src.spark.range(1).select(
         F.explode(F.sequence(F.trunc(F.lit(s), "MM"), F.trunc(F.lit(e), "MM"), F.expr("interval 1 month"))).alias(
@@ -93,7 +95,7 @@ def monthly_history(src: Sources, span: Span = WHOLE_SPAN, settings: ReportSetti
         "market",
         "month_start",
         short_month_label("month_start").alias("label"),
-        F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("value"),
+        F.coalesce(F.col("value").cast("double"), F.lit(0.0)).alias("value"),
     )
 
 

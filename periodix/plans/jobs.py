@@ -78,9 +78,9 @@ def run_weekly_report(
         panels = {m: saved[f"{m}_current"].unionByName(saved[f"{m}_ly"]) for m in ("new", "resale")}
         snaps = saved["inventory_current"].unionByName(saved["inventory_previous"])
         found = _tag(audit.weekly_audit(src, r, settings, panels=panels, snapshots=snaps), r)
-        writes.append(lambda: write_report_table(found, os.path.join(out, "audit_weekly"), settings, sort=False))
+        writes.append(lambda: write_report_table(found, os.path.join(out, "audit_weekly"), settings, sort=False, report_dates=[r]))
     tables = review.report_from_snapshot(src, r, saved, settings)
-    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings) for name, df in tables.items()]
+    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings, report_dates=[r]) for name, df in tables.items()]
     run_concurrently(writes, settings.concurrent_writes)
     return _summary(src.spark, out, list(WEEKLY_TABLES), r)
 
@@ -128,7 +128,7 @@ def run_monthly_report(src: Sources, report_date, out: str, settings: ReportSett
         ),
         "ytd_like_for_like": monthly.ytd_like_for_like(src, e, settings, panels=saved),
     }
-    writes = [lambda: write_report_table(found, os.path.join(out, "audit_monthly"), settings, sort=False)]
-    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings) for name, df in tables.items()]
+    writes = [lambda: write_report_table(found, os.path.join(out, "audit_monthly"), settings, sort=False, report_dates=[e])]
+    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings, report_dates=[e]) for name, df in tables.items()]
     run_concurrently(writes, settings.concurrent_writes)
     return _summary(src.spark, out, list(MONTHLY_TABLES), e)

@@ -58,8 +58,8 @@ def market_panel(
         panel = panel.drop("__zf")
     if supplement:
         sup = deals.latest_supplement(src, ranges).where(F.col("market") == market)
-        if market == "resale":
-            sup = sup.withColumn("value", F.col("value").cast("bigint"))
+        # Fallback entries may be fractions, also of units; they are taken as given.
+        panel = panel.withColumn(value, F.col(value).cast("decimal(24,6)"))
         panel = fill_from(panel, sup, value, "value", ["city", "data_date"], "__sf")
         panel = panel.withColumn("source", F.when(F.col("__sf"), F.lit("supplement")).otherwise(F.col("source")))
         panel = panel.drop("__sf")
@@ -102,5 +102,5 @@ def labelled_panels(
 
 def public_panel(df: DataFrame, market: str) -> DataFrame:
     value = VALUE[market]
-    cast = "double" if market == "new" else "bigint"
+    cast = "bigint" if df.schema[value].dataType.simpleString() == "bigint" else "double"
     return df.select("panel", "city", "data_date", F.col(value).cast(cast).alias(value), "is_missing")

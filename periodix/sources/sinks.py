@@ -7,8 +7,9 @@ leaves every other date untouched, so reruns and backfills are idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,24 @@ from periodix.settings import DEFAULT_SETTINGS, ReportSettings
 
 
 def write_report_table(
-    df: DataFrame, path: str, settings: ReportSettings = DEFAULT_SETTINGS, sort: bool = True
+    df: DataFrame,
+    path: str,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    sort: bool = True,
+    report_dates: Sequence[date] = (),
 ) -> None:
     """Write a report table partitioned by report_date, replacing only the dates present in ``df``.
 
+    ``report_dates`` are replaced as well if ``df`` has no row for them: each
+    first gets an empty file with the table's columns, so rows of an earlier run
+    are gone and a table without any row can still be read.
+
     With ``sort`` a ``sort_key`` column stores the report row order (tiers in
     report order, cities by name, then the subtotal), so readers need not know it.
     """
     out = with_sort_key(df, settings) if sort and "tier" in df.columns and "city" in df.columns else df
+    for day in report_dates:
+        out.limit(0).drop("report_date").write.mode("overwrite").parquet(f"{path}/report_date={day.isoformat()}")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -11,7 +11,7 @@ FROM whole_new n
 LEFT JOIN supplement_latest s ON s.market = 'new' AND s.city = n.city AND s.data_date = n.data_date
 UNION ALL
 SELECT 'resale', r.city, r.data_date,
-       CAST(coalesce(r.deal_units, CAST(trunc(s.value) AS BIGINT)) AS DOUBLE),
+       CAST(coalesce(r.deal_units, s.value) AS DOUBLE),
        CASE WHEN r.deal_units IS NOT NULL THEN 'reported' WHEN s.value IS NOT NULL THEN 'supplement' END
 FROM whole_resale r
 LEFT JOIN supplement_latest s ON s.market = 'resale' AND s.city = r.city AND s.data_date = r.data_date

@@ -6,7 +6,7 @@ filled AS (
     SELECT 'new' AS market, n.data_date, CAST(coalesce(n.deal_area, s.value) AS DOUBLE) AS v
     FROM whole_new n LEFT JOIN supplement_latest s ON s.market = 'new' AND s.city = n.city AND s.data_date = n.data_date
     UNION ALL
-    SELECT 'resale', r.data_date, CAST(coalesce(r.deal_units, CAST(trunc(s.value) AS BIGINT)) AS DOUBLE)
+    SELECT 'resale', r.data_date, CAST(coalesce(r.deal_units, s.value) AS DOUBLE)
     FROM whole_resale r LEFT JOIN supplement_latest s ON s.market = 'resale' AND s.city = r.city AND s.data_date = r.data_date
 ),
 months AS (SELECT CAST(d AS DATE) AS month_start FROM generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(d))

@@ -20,7 +20,7 @@ mo_new AS (
     LEFT JOIN supplement_latest s ON s.market = 'new' AND s.city = z.city AND s.data_date = z.data_date
 ),
 mo_resale AS (
-    SELECT w.panel, c.city, w.data_date, coalesce(r.deal_units, CAST(trunc(s.value) AS BIGINT)) AS deal_units
+    SELECT w.panel, c.city, w.data_date, coalesce(r.deal_units, s.value) AS deal_units
     FROM resale_cities c CROSS JOIN mo_days w
     LEFT JOIN resale_daily r ON r.city = c.city AND r.data_date = w.data_date
     LEFT JOIN supplement_latest s ON s.market = 'resale' AND s.city = c.city AND s.data_date = w.data_date

@@ -3,6 +3,6 @@ whole_new_filled AS (
     FROM whole_new n LEFT JOIN supplement_latest s ON s.market = 'new' AND s.city = n.city AND s.data_date = n.data_date
 ),
 whole_resale_filled AS (
-    SELECT r.city, r.data_date, coalesce(r.deal_units, CAST(trunc(s.value) AS BIGINT)) AS deal_units
+    SELECT r.city, r.data_date, coalesce(r.deal_units, s.value) AS deal_units
     FROM whole_resale r LEFT JOIN supplement_latest s ON s.market = 'resale' AND s.city = r.city AND s.data_date = r.data_date
 )

@@ -1,11 +1,14 @@
 """Keep the official figures table current while rows load, late and revised ones included.
 
-Each micro-batch is merged into a target table partitioned by ``data_date``.
-Only the partitions the batch touches are read, merged and overwritten, so a
-batch costs what it changes, not the size of the table. Within a key the row
-with the newest ``loaded_at`` wins; at equal ``loaded_at`` the higher
-``deal_area`` wins, NULL last. The merge is idempotent, so replaying a batch
-after a restart gives the same table.
+Each micro-batch is merged with what the table holds for the days it touches,
+and these days are written to a folder of their own. Only then does a small
+list say that they are found there from now on. No file that readers use is
+ever overwritten, so a stop at any point leaves the table as it was before or
+after the batch, and a replayed batch is done again or, if already listed, left
+out. A batch costs what it changes, not the size of the table. Within a key the
+row with the newest ``loaded_at`` wins; at equal ``loaded_at`` the higher
+``deal_area`` wins, NULL last. Folders that newer batches have replaced can be
+removed at any quiet time.
 """
 
 from __future__ import annotations
@@ -13,9 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from periodix.session import checkpoint_root
 from periodix.sources.tables import SCHEMAS
 
 KEY = ["city", "data_date", "property_type", "segment", "date_type", "dimension_type", "district"]
@@ -53,36 +54,39 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(SCHEMAS["primary_deals"]).parquet(target)
-    except AnalysisException:
+def _published(spark: SparkSession, target: str) -> DataFrame | None:
+    """Which batch wrote which day; None before the first batch."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/published")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
+    return spark.read.schema("data_date DATE, batch BIGINT").parquet(f"{target}/published")
 
 
-def merge_batch(batch: DataFrame, target: str) -> None:
-    """Upsert ``batch`` into the partitioned ``target``, rewriting only the touched dates."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    batch = batch.select(*COLUMNS).persist()
-    touched = [r["data_date"] for r in batch.select("data_date").distinct().collect()]
-    if not touched:
-        batch.unpersist()
-        return
-    current = _read_target(spark, target)
-    rows = batch
-    if current is not None:
-        rows = current.where(F.col("data_date").isin(*touched)).select(*COLUMNS).unionByName(batch)
-    merged = latest_per_key(rows).checkpoint(eager=True)
+def write_days(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Write the days that ``batch`` touches, merged with the table's rows, to the batch's own folder."""
+    days = [r["data_date"] for r in batch.select("data_date").distinct().collect()]
+    current = read_target(batch.sparkSession, target).where(F.col("data_date").isin(*days))
     # Rebalance clusters the output by day in evenly sized tasks: a day holding
     # a large share of the rows is split over several tasks, small days packed.
-    (
-        merged.hint("rebalance", "data_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("data_date")
-        .parquet(target)
-    )
+    merged = latest_per_key(current.unionByName(batch)).hint("rebalance", "data_date")
+    merged.write.mode("overwrite").partitionBy("data_date").parquet(f"{target}/data/batch={batch_id}")
+
+
+def publish_days(batch: DataFrame, target: str, batch_id: int) -> None:
+    """List the batch's days as found in its folder; one file, so all of them at once."""
+    days = batch.select("data_date").distinct().withColumn("batch", F.lit(batch_id).cast("bigint"))
+    days.coalesce(1).write.mode("append").parquet(f"{target}/published")
+
+
+def merge_batch(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Upsert ``batch`` into ``target``. The days of one batch are bounded by the calendar."""
+    done = _published(batch.sparkSession, target)
+    if done is not None and not done.where(F.col("batch") == batch_id).isEmpty():
+        return
+    batch = batch.select(*COLUMNS).persist()
+    if not batch.isEmpty():
+        write_days(batch, target, batch_id)
+        publish_days(batch, target, batch_id)
     batch.unpersist()
 
 
@@ -105,7 +109,7 @@ def start_upsert_stream(
     writer = (
         reader.parquet(source_path)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: merge_batch(df, target))
+        .foreachBatch(lambda df, batch_id: merge_batch(df, target, batch_id))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -113,4 +117,11 @@ def start_upsert_stream(
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["primary_deals"]).parquet(target).select(*COLUMNS)
+    """The table after the last published batch; empty before the first."""
+    schema = SCHEMAS["primary_deals"]
+    published = _published(spark, target)
+    if published is None:
+        return spark.createDataFrame([], schema).select(*COLUMNS)
+    newest = published.groupBy("data_date").agg(F.max("batch").alias("batch"))
+    rows = spark.read.schema(f"{schema}, batch BIGINT").parquet(f"{target}/data")
+    return rows.join(newest, ["data_date", "batch"], "left_semi").select(*COLUMNS)
