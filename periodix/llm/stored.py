@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from periodix.session import run_folder
 
+#: With this setting Spark deletes a query's shuffle files when it ends, instead of when the driver next collects garbage.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and return what is read back.
 
     Later steps then start from files that every executor can read, instead of
-    repeating the work before them.
+    repeating the work before them, and the shuffle files of this one are released.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
