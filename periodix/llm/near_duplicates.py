@@ -11,12 +11,13 @@ Documents made of frequent tokens join on all of them.
 Documents with the same set are one from the start. Groups of similar ones are
 joined to one member first, and only tokens that still lie in several groups
 are looked at in pairs, so a large group costs a multiple of its size, not the
-square of it.
+square of it. A pair is first judged by the two prefixes, which rule out nearly
+all that are not similar; whole sets are compared for the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from periodix.llm.stored import stored
 FREQUENT = 32
 #: Tokens by which any prefix may grow, besides doubling.
 SPARE = 8
+LAST = np.uint64((1 << 64) - 1)
 
 
 def _prefix_length(n, percent: int):
@@ -39,7 +41,7 @@ def _prefix_length(n, percent: int):
 
 
 def _sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per document: id, n (set size), digest of the set, and its longest prefix."""
+    """Per document: id, n (set size), digest of the set, and its longest prefix; with ``percent`` 0 that is the whole set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,28 +84,27 @@ def _join_keys(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    """The pairs (a, b) that can be similar by the tokens in ``sets``; with whole sets, those that are.
+
+    Up to the last token that is known of both, the tokens of each are complete.
+    Beyond it the pair shares at most what is left of the smaller rest.
+    """
+    sides = [sets.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("prefix").alias(f"set_{s}")) for s in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                one, other = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
+            sizes = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            for (n, m), x, y in zip(sizes, batch.column(4), batch.column(5)):
+                one, other = (v.values.to_numpy().view(np.uint64) for v in (x, y))
+                known = min([v[-1] for v, size in ((one, n), (other, m)) if len(v) < size], default=LAST)
+                one, other = (v[: np.searchsorted(v, known, "right")] for v in (one, other))
+                shared = len(np.intersect1d(one, other, assume_unique=True)) + min(n - len(one), m - len(other))
+                keep.append(100 * shared >= percent * (n + m - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(run, pairs.select("a", "b").schema)
-
-
-def _full_sets(docs: DataFrame, length: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(w, length).tobytes() for w in word_hashes(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "tokens"])
-
-    return docs.select("id", "text").mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, tokens binary")
+    return both.select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
 def near_duplicate_groups(
@@ -123,9 +124,15 @@ def near_duplicate_groups(
     groups = stored(groups, "equal-sets")
     keys = stored(_join_keys(groups.select(F.col("first").alias("id"), "n", "prefix"), percent), "join-keys")
 
-    wanted = keys.select("id").distinct()
-    full = stored(_full_sets(docs.join(wanted, "id", "left_semi"), length), "candidate-sets")
-    links = _links(keys, full, percent)
+    prefixes = groups.select(F.col("first").alias("id"), "n", "prefix")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = stored(_similar(pairs, prefixes, percent), "likely-pairs")
+        wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        whole = stored(_sets(docs.join(wanted, "id", "left_semi"), length, 0), "candidate-sets")
+        return stored(_similar(likely, whole, percent), "links")
+
+    links = _links(keys, similar, percent)
     linked = components(links)
 
     first = groups.drop("prefix").join(linked.withColumnRenamed("node", "first"), "first", "left")
@@ -134,20 +141,18 @@ def near_duplicate_groups(
     return out.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
 
 
-def _links(keys: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links enough to connect all that are similar: first to one member per token, then the rest in pairs."""
+def _links(keys: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links enough to connect all that are similar: first to the ends of each token's list, then the rest in pairs."""
     near = f"least(n, m) * 100 >= {percent} * greatest(n, m)"
-    label = keys.select("id").distinct().withColumn("group", F.col("id"))
-    found = None
-    for pick in (F.min, F.max):
-        grouped = keys.join(label, "id")
-        centre = grouped.groupBy("token").agg(pick(F.struct("id", "n", "group")).alias("c"))
-        pairs = grouped.join(centre, "token").withColumn("m", F.col("c.n")).where(F.expr(near)).where("group != c.group")
-        # One centre per document and round is enough: most tokens of a copy lead to the same group.
-        pairs = pairs.groupBy("id").agg(pick("c.id").alias("b")).withColumnRenamed("id", "a")
-        new = stored(_similar(pairs, full, percent), "links")
-        found = new if found is None else found.unionByName(new)
-        label = _labels(keys, found)
+    one = F.struct("id", "n")
+    ends = keys.groupBy("token").agg(F.min(one).alias("lo"), F.max(one).alias("hi")).where("lo != hi")
+    pairs = keys.join(ends, "token").select("id", "n", F.posexplode(F.array("lo", "hi")).alias("end", "c"))
+    pairs = pairs.withColumn("m", F.col("c.n")).where(F.expr(f"id != c.id and {near}"))
+    # Of each document's pairs, those with the most shared tokens are enough: copies share nearly all.
+    pairs = pairs.groupBy("id", "end", "c.id").agg(F.count("*").alias("shared")).toDF("a", "end", "b", "shared")
+    pairs = pairs.groupBy("a", "end").agg(F.max(F.struct("shared", "b")).alias("best"))
+    found = similar(_distinct_pairs(pairs.select("a", F.col("best.b").alias("b"))))
+    label = _labels(keys, found)
 
     grouped = stored(keys.join(label, "id"), "grouped-keys")
     sizes = grouped.groupBy("token", "group").agg(F.count("*").alias("size"))
@@ -156,8 +161,11 @@ def _links(keys: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     minor = mixed.where("group != top.group").select("token", F.col("id").alias("a"), "n", F.col("group").alias("ga"))
     every = mixed.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("group").alias("gb"), F.col("top.group").alias("gt"))
     pairs = minor.join(every, "token").where(F.expr(f"ga != gb and (gb = gt or a < b) and {near}"))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return found.unionByName(stored(_similar(pairs, full, percent), "links"))
+    return found.unionByName(similar(_distinct_pairs(pairs)))
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _labels(keys: DataFrame, links: DataFrame) -> DataFrame:
