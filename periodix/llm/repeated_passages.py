@@ -175,7 +175,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     start = F.col("first") + F.col("at")
     found = windows.join(twice, ["file", "window"]).select("id", start.alias("first"), start.alias("last"))
     same = same.select("id", "first", (F.col("first") + F.size("windows") - 1).alias("last"))
-    return runs.select("id", "first", "last").unionByName(same).unionByName(found)
+    # Each kind is written by itself, so that only one of them needs disk for its shuffles at a time.
+    runs, same, found = (stored(df.select("id", "first", "last"), "repeated-spans") for df in (runs, same, found))
+    return runs.unionByName(same).unionByName(found)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
