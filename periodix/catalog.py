@@ -181,6 +181,11 @@ def date_month_label(spark: SparkSession, root: str) -> DataFrame:
     return calendar_tables.month_labels(_src(spark, root))
 
 
+def string_period_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Column headers of the comparison tables for every report date in the data."""
+    return calendar_tables.period_headers(_src(spark, root))
+
+
 def date_default_anchor(spark: SparkSession, root: str) -> DataFrame:
     return calendar_tables.default_anchors(_src(spark, root))
 
@@ -212,6 +217,16 @@ def join_supplement_fill(spark: SparkSession, root: str) -> DataFrame:
     return history.filled_panels(_src(spark, root))
 
 
+def auto_fill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The filled panels of both markets, with the remaining gaps estimated from earlier weeks."""
+    return history.estimated_gaps(history.filled_panels(_src(spark, root)))
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How well the second source agrees with the official one, per market and city, over the whole span."""
+    return daily.source_agreement(_src(spark, root))
+
+
 def daily_source_coverage(spark: SparkSession, root: str) -> DataFrame:
     """City-days each source supplied after reconciliation, per market and city, over the whole span."""
     return daily.source_coverage(_src(spark, root))

@@ -82,3 +82,38 @@ def default_anchors(src: Sources) -> DataFrame:
     return data_dates(src).select(
         "d", D.default_weekly_anchor("d").alias("weekly"), D.default_monthly_anchor("d").alias("monthly")
     )
+
+
+def period_headers(src: Sources) -> DataFrame:
+    """Display headers of the comparison tables' value columns, for every Sunday and month-end in the data.
+
+    Periods are named by report week or month; growth and last-year columns name the latest one.
+    """
+    dd = data_dates(src)
+    week_no = [F.lpad(D.report_week_no(F.date_sub("d", 7 * k + 7)).cast("string"), 2, "0") for k in range(4)]
+    month_no = [F.month(F.add_months(D.month_start("d"), -k)).cast("string") for k in range(4)]
+    grains = [
+        dd.where(is_report_date).select(
+            F.lit(grain).alias("grain"),
+            F.col("d").alias("report_date"),
+            F.lit(prefix).alias("prefix"),
+            *[F.concat(n, F.lit(unit)).alias(f"p{k}") for k, n in enumerate(numbers)],
+        )
+        for grain, is_report_date, prefix, numbers, unit in (
+            ("weekly", D.is_sunday("d"), "去年第", week_no, "周"),
+            ("monthly", D.is_month_end("d"), "去年", month_no, "月"),
+        )
+    ]
+    tables = grains[0].unionByName(grains[1])
+    markets = [F.struct(F.lit(m).alias("market"), F.lit(t).alias("traded")) for m, t in (("new", "成交面积"), ("resale", "成交套数"))]
+    tables = tables.withColumn("m", F.explode(F.array(*markets)))
+    headers = {f"p{k}": F.col(f"p{k}") for k in (3, 2, 1, 0)} | {
+        "pop": F.concat("p0", F.lit("环比")),
+        "yoy": F.concat("p0", F.lit("同比")),
+        "ly": F.concat("prefix", "p0", "m.traded"),
+    }
+    return tables.select(
+        F.concat("grain", F.lit("_compare_"), "m.market").alias("report_table"),
+        "report_date",
+        F.explode(F.create_map(*[x for name, text in headers.items() for x in (F.lit(name), text)])).alias("column_name", "header"),
+    )

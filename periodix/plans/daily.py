@@ -65,3 +65,33 @@ def source_coverage(src: Sources, ranges: DateRanges = None, settings: ReportSet
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def source_agreement(src: Sources, ranges: DateRanges = None, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How far the second source is from the official one, per market and city, over the days that both report.
+
+    ``deviation`` adds up absolute daily differences, so errors of opposite sign
+    don't cancel, as a share of the official total (NULL if that is 0).
+    """
+    keys = ["city", "data_date"]
+    out = None
+    for market, value, official, second in (
+        ("new", "deal_area", deals.primary_new_area(src, ranges, settings), deals.secondary_new_area(src, ranges, settings)),
+        ("resale", "deal_units", deals.primary_resale_units(src, ranges), deals.secondary_resale_units(src, ranges)),
+    ):
+        a, b = (
+            first_by_priority([df], keys, value).where(F.col(value).isNotNull()).select(*keys, F.col(value).alias(name))
+            for df, name in ((official, "a"), (second, "b"))
+        )
+        part = a.join(b, keys).groupBy("city").agg(
+            F.count("*").alias("shared_days"),
+            F.sum("a").cast("double").alias("primary_total"),
+            F.sum("b").cast("double").alias("secondary_total"),
+            F.sum(F.abs(F.col("b") - F.col("a"))).cast("double").alias("difference"),
+        )
+        part = part.select(
+            F.lit(market).alias("market"), "city", "shared_days", "primary_total", "secondary_total",
+            F.when(F.col("primary_total") != 0, F.col("difference") / F.col("primary_total")).alias("deviation"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodix.functions.dates import short_month_label, week_start
@@ -113,3 +113,25 @@ def fill_summary(src: Sources, span: Span = WHOLE_SPAN, settings: ReportSettings
         F.count_if(source == "supplement").alias("supplemented"),
         F.count_if(source.isNull()).alias("missing"),
     )
+
+
+def estimated_gaps(filled: DataFrame) -> DataFrame:
+    """Fill what is still missing by the mean of the same weekday in the four weeks before.
+
+    ``filled`` has one row per market, city and day without missing days. Weeks
+    without a value are left out of the mean; estimates never feed others.
+    """
+    by_day = Window.partitionBy("market", "city").orderBy("data_date")
+    figure = F.col("value").cast("decimal(24,6)")
+    earlier = F.array_compact(F.array(*[F.lag(figure, 7 * k).over(by_day) for k in (1, 2, 3, 4)]))
+    total = "aggregate(earlier, cast(0 as decimal(28,6)), (a, x) -> cast(a + x as decimal(28,6)))"
+    mean = F.expr(f"cast({total} as double) / nullif(size(earlier), 0)")
+    rows = filled.withColumn("earlier", earlier).withColumn("mean", mean)
+    estimated = F.col("value").isNull() & F.col("mean").isNotNull()
+    return rows.select(
+        "market",
+        "city",
+        "data_date",
+        F.coalesce("value", "mean").alias("value"),
+        F.when(estimated, F.lit("estimate")).otherwise(F.col("source")).alias("source"),
+    )
