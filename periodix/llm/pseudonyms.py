@@ -117,14 +117,9 @@ def pseudonym(m: str, key: str) -> str:
         f"{pad('n div 989901 + if(n div 989901 >= 665, 2, 1)', 3)}, {pad('n div 9999 % 99 + 1', 2)}, {pad('n % 9999 + 1', 4)})), 1)"
     )
 
-    # Area codes and exchanges 200-999; a leading country code stays.
-    local = f"right({digits}, 10)"
-    piece = lambda at, n: f"cast(substr({local}, {at}, {n}) as bigint)"
-    line = permuted(f"(({piece(1, 3)} - 200) * 800 + {piece(4, 3)} - 200) * 10000 + {piece(7, 4)}", 640000, 10000, key + "/phone")
-    phone_digits = (
-        f"element_at(transform(array({line}), n -> concat(if(length({digits}) > 10, '1', ''), "
-        f"n div 8000000 + 200, n div 10000 % 800 + 200, {pad('n % 10000', 4)})), 1)"
-    )
+    # All ten digits, whatever area code or exchange they hold; a leading country code stays.
+    line = permuted(f"cast(right({digits}, 10) as bigint)", 100000, 100000, key + "/phone")
+    phone_digits = f"concat(if(length({digits}) > 10, '1', ''), {pad(line, 10)})"
 
     # All digits but the last are permuted; the last is the check digit again.
     # The longest has 19 digits, so what is permuted fits a long.
@@ -146,7 +141,7 @@ def pseudonym(m: str, key: str) -> str:
         when {is_a("ip")} then if(forall({octets}, x -> x < 256), {ip}, {m})
         when {is_a("date")} then if({day} between 0 and {DAYS - 1}, {date}, {m})
         when {is_a("ssn")} then if({part(1, 3)} between 1 and 899 and {part(1, 3)} != 666 and {part(4, 2)} > 0 and {part(6, 4)} > 0, {ssn}, {m})
-        when {is_a("phone")} then if({piece(1, 3)} >= 200 and {piece(4, 3)} >= 200, {_in_format(m, phone_digits)}, {m})
+        when {is_a("phone")} then element_at(transform(array({phone_digits}), d -> {_in_format(m, 'd')}), 1)
         when {is_a("card")} then if({_luhn_sum(digits, 0)} % 10 = 0, {_in_format(m, card_digits)}, {m})
         else {permuted_text(m, ["0123456789abcdef"], key + "/hex")} end"""
 

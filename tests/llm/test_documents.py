@@ -3,6 +3,7 @@
 import datetime
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -157,6 +158,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymise(docs, "other").first().text != new
 
 
+def test_phone_numbers_of_any_area_code_are_replaced(spark):
+    # All numbers are made up for this test.
+    numbers = ["+1 (017) 555-7713", "(000) 555-0132", "415-055-0132", "1 199 100 0000", "(999) 999-9999"]
+    docs = spark.createDataFrame(list(enumerate(numbers)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    for i, number in enumerate(numbers):
+        assert found[i].replaced == 1 and found[i].text[-8:] != number[-8:]
+        assert re.sub(r"\d", "0", found[i].text) == re.sub(r"\d", "0", number)
+    assert found[0].text.startswith("+1 (") and found[3].text.startswith("1 ")
+
+
 def test_permutation_reaches_every_value_once(spark):
     found = spark.range(35).selectExpr(f"{pseudonyms.permuted('id', 5, 7, 'k')} as n").collect()
     assert sorted(r.n for r in found) == list(range(35))
