@@ -23,9 +23,19 @@ PATTERNS = {
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]*\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]*\d)",
     "phone": r"(?<![\w(])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]*\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+CARD = r"\d(?:[ -]?\d){12,18}"
+#: Groups of digits in which cards, and numbers next to them, may lie.
+DIGIT_RUN = r"(?<![\w-])\d(?:[ -]?\d){12,}+"
+#: Cards in their usual groupings, which may start at any group of a run.
+GROUPED_CARDS = [
+    r"(?<!\d)(?=((?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)))",
+    r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}[ -]\d{3}(?!\d)))",
+]
+#: Cards in other groupings, longest first. They start with what the others leave of a run, or tables of
+#: numbers would be full of them.
+OTHER_CARDS = [rf"(?m)^[ -]?(?=(\d(?:[ -]?\d){{{n - 1}}}(?!\d)))" for n in range(19, 12, -1)]
 #: Days of the 400-year cycle of the calendar that starts here.
 FIRST_DAY, DAYS = "1800-01-01", 146097
 ROUNDS = 8
@@ -75,6 +85,11 @@ def permuted_text(value: str, alphabets: list[str], key: str) -> str:
     )
 
 
+def _digits(value: str) -> str:
+    """SQL of the digits of ``value``."""
+    return f"regexp_replace({value}, '[^0-9]', '')"
+
+
 def _luhn_sum(digits: str, doubled: int) -> str:
     """SQL of the Luhn sum; ``doubled`` is 1 if the last digit is doubled, else 0."""
     d = f"cast(substr({digits}, length({digits}) - i, 1) as int)"
@@ -95,9 +110,9 @@ def _in_format(match: str, digits: str) -> str:
 
 def pseudonym(m: str, key: str) -> str:
     """SQL that gives the pseudonym of a match ``m``, or ``m`` itself where it isn't valid."""
-    digits = f"regexp_replace({m}, '[^0-9]', '')"
+    digits = _digits(m)
     part = lambda at, n: f"cast(substr({digits}, {at}, {n}) as bigint)"
-    is_a = lambda kind: f"{m} rlike {_text('^(?:' + PATTERNS[kind] + ')$')}"
+    is_a = lambda kind: f"{m} rlike {_text('^(?:' + (PATTERNS | {'card': CARD})[kind] + ')$')}"
 
     def pad(number: str, n: int | str) -> str:
         return f"lpad(cast({number} as string), {n}, '0')"
@@ -146,6 +161,17 @@ def pseudonym(m: str, key: str) -> str:
         else {permuted_text(m, ["0123456789abcdef"], key + "/hex")} end"""
 
 
+def _cards(runs: str, forms: list[str]) -> str:
+    """SQL of the card numbers that ``forms`` find in ``runs``, lines of digit groups.
+
+    Only the check digit tells where a card ends and an expiry date or security
+    code begins, and a pattern cannot compute it, so the cards are found first
+    and then looked for as they are written.
+    """
+    found = ", ".join(f"regexp_extract_all({runs}, {_text(form)}, 1)" for form in forms)
+    return f"filter(array_distinct(concat({found})), c -> {_luhn_sum(_digits('c'), 0)} % 10 = 0)"
+
+
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """Replace personal data in ``text_column`` and add ``replaced``, how many values changed.
 
@@ -157,15 +183,29 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     joined again, all within the row: nothing is shuffled.
     """
     text = f"`{text_column}`"
-    found = f"regexp_extract_all({text}, {_text(ANY)}, 0)"
-    gaps = f"split({text}, {_text(ANY)}, -1)"
+    runs = f"array_join(regexp_extract_all({text}, {_text(DIGIT_RUN)}, 0), '\\n')"
+    grouped = f"if(_runs != '', {_cards('_runs', GROUPED_CARDS)}, array())"
+    one_of = "concat('(?<![0-9])(?:', array_join({}, '|'), ')(?![0-9])')"
+    rest = f"if(size(_grouped) > 0, regexp_replace(_runs, {one_of.format('_grouped')}, '\\n'), _runs)"
+    other = f"if(_rest != '', {_cards('_rest', OTHER_CARDS)}, array())"
+    any_of = (
+        f"concat({_text(ANY)}, if(size(_grouped) > 0, concat({_text(r'|(?<!\w)(?:')}, array_join(_grouped, '|'), {_text(r')(?!\w*\d)')}), ''), "
+        f"if(size(_other) > 0, concat({_text(r'|(?<!\w)(?:')}, array_join(_other, '|'), {_text(r')(?![\w-]*\d)')}), ''))"
+    )
+    found = f"regexp_extract_all({text}, _any, 0)"
+    gaps = f"split({text}, _any, -1)"
     new = f"transform({found}, m -> {pseudonym('m', key)})"
     parts = F.expr(f"if({text} rlike '[0-9@]', named_struct('found', {found}, 'gaps', {gaps}, 'new', {new}), null)")
     joined = "array_join(zip_with(_parts.gaps, _parts.new, (g, n) -> concat(g, coalesce(n, ''))), '')"
     changed = "aggregate(zip_with(_parts.found, _parts.new, (a, b) -> if(a = b, 0L, 1L)), 0L, (a, b) -> a + b)"
     return (
-        docs.withColumn("_parts", parts)
+        docs.withColumn("_runs", F.expr(runs))
+        .withColumn("_grouped", F.expr(grouped))
+        .withColumn("_rest", F.expr(rest))
+        .withColumn("_other", F.expr(other))
+        .withColumn("_any", F.expr(any_of))
+        .withColumn("_parts", parts)
         .withColumn(text_column, F.expr(f"if(size(_parts.found) > 0, {joined}, {text})"))
         .withColumn("replaced", F.expr(f"coalesce({changed}, 0L)"))
-        .drop("_parts")
+        .drop("_runs", "_grouped", "_rest", "_other", "_any", "_parts")
     )

@@ -158,6 +158,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymise(docs, "other").first().text != new
 
 
+def test_cards_are_found_next_to_other_numbers(spark):
+    # All values are made up for this test.
+    card, bare, amex = "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005"
+    near = ["{} 12/27", "{} 123", "{}-123", "{} 1234", "12 {}", "2027 {}", "{} 2027-12-31", "{} (415) 555-0132", "{} 415 555 0132", "{} {}", "({})", "{}."]
+    texts = [form.replace("{}", c) for c in (card, bare, amex) for form in ["{}", *near]] + ["41111 11111 11111 1 12/27", "id 4111 1111 1111 1112 12/27"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    for at, c in enumerate((card, bare, amex)):
+        first, *others = found[at * 13 : at * 13 + 13]
+        assert first != c and re.sub(r"\d", "0", first) == re.sub(r"\d", "0", c)
+        for form, new in zip(near, others):
+            assert c not in new and first in new and "555" not in new[-9:], (form, new)
+    assert found[-2].endswith(" 12/27") and found[-2].replace(" ", "")[:16] == found[13]
+    assert found[-1] == texts[-1]
+
+
 def test_phone_numbers_of_any_area_code_are_replaced(spark):
     # All numbers are made up for this test.
     numbers = ["+1 (017) 555-7713", "(000) 555-0132", "415-055-0132", "1 199 100 0000", "(999) 999-9999"]
