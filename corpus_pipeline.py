@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one, up to one word; those of which nothing is left go."""
+    """Documents without lines that repeat an earlier one, up to one word in ten; those of which nothing is left go."""
     out = line_dedup.remove_repeated_lines(docs).where("n_removed = 0 or trim(text) != ''")
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -95,7 +95,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the lines that repeat an earlier line, up to one word."""
+    """All documents without the lines that repeat an earlier line, up to one word in ten."""
     return line_dedup.remove_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
 
 

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line, up to one changed word.
+"""Removing lines that repeat an earlier line, up to one changed word in ten.
 
 Lines within one word of each other become equal when the right word is left
 out of each. Leaving out every word in turn would make as many variants as a
@@ -8,6 +8,14 @@ block. Blocks that are still long are narrowed the same way; then every single
 word of a block is left out in turn. Lines that share such a variant are all
 within one word of each other, so the earliest of them is found by a minimum
 and no pairs are made.
+
+Lines of 20 words or more may differ in several words. However the changes lie,
+some run of words between them is left whole, and its length has a lower bound.
+From every stretch of that length the run of ``RUN`` words with the smallest
+hash is filed, so near lines always have a filed run in common. Lines are first
+compared with the earliest line of each of their runs, which settles most
+copies; only the others are compared with all earlier lines they share a run
+with.
 """
 
 from __future__ import annotations
@@ -23,6 +31,10 @@ FEWEST_WORDS = 5
 #: one word more, which may be the longer one of a pair, but they are narrowed as well.
 SHORT = 12
 LINE = ["doc", "line"]
+#: Fewest words of a line that may differ from another in two words: the other has 20.
+FEWEST_FOR_TWO = 18
+#: Words in a filed run.
+RUN = 5
 
 
 def _kept(words: str) -> Column:
@@ -106,12 +118,67 @@ def _later_near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     return near.where(later & _one_word_apart("words", "first.words", "at")).select(*LINE).distinct()
 
 
+def _runs(words: str) -> Column:
+    """Hashes of the runs under which a line is filed.
+
+    With k changes in 10 k words or more, some 9 - 9 div (k + 1) words in a row
+    stay; a stretch of them holds ``stretch`` runs.
+    """
+    stretch = f"(10 - {RUN} - 9 div (greatest(2, size({words}) div 10) + 1))"
+    every = f"transform(sequence(1, size({words}) - {RUN - 1}), i -> xxhash64(slice({words}, i, {RUN})))"
+    least = f"transform(sequence(1, size(r) - {stretch} + 1), i -> array_min(slice(r, i, cast({stretch} as int))))"
+    return F.expr(f"array_distinct(flatten(transform(array({every}), r -> {least})))")
+
+
+def _coded(words: str, seed: int) -> Column:
+    """``words`` as a string with one character for each word, one of 2^20 by its hash."""
+    return F.expr(
+        f"decode(unhex(array_join(transform({words}, w -> lpad(hex(65536 + pmod(xxhash64({seed}, w), 1048576)), 8, '0')), '')), 'UTF-32')"
+    )
+
+
+def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``text_key`` of those pairs (text_key, other) that differ in at most one word in ten.
+
+    Distances are taken between coded lines, in two codes, since different words may share a character in one.
+    """
+    pairs = stored(pairs.distinct(), "line-pairs")
+    needed = pairs.select("text_key").union(pairs.select("other")).distinct()
+    texts = lines.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"]).withColumn("words", F.split("words", " "))
+    codes = stored(texts.select("text_key", F.size("words").alias("n"), _coded("words", 1).alias("a"), _coded("words", 2).alias("b")), "line-codes")
+    both = pairs.join(codes, "text_key").join(codes.select(F.col("text_key").alias("other"), *[F.col(c).alias(f"other_{c}") for c in "nab"]), "other")
+    most = "cast(greatest(n, other_n) div 10 as int)"
+    near = both.where(f"levenshtein(a, other_a, {most}) >= 0 and levenshtein(b, other_b, {most}) >= 0")
+    return stored(near.select("text_key").distinct(), "near-long-lines")
+
+
+def _later_far_copies(lines: DataFrame, firsts: DataFrame, near: DataFrame) -> DataFrame:
+    """Of the distinct lines in ``firsts`` that are not in ``near``, those within one word in ten of an earlier one: doc, line."""
+    firsts = firsts.where(F.col("n") >= FEWEST_FOR_TWO).select("text_key", *LINE, "n")
+    filed = lines.withColumn("words", F.split("words", " ")).where(F.size("words") >= FEWEST_FOR_TWO)
+    filed = filed.select("text_key", F.explode(_runs("words")).alias("key"))
+    shared = filed.groupBy("key").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi")).where("lo < hi")
+    filed = stored(filed.join(stored(shared.select("key"), "shared-runs"), "key").distinct(), "filed-runs")
+    filed = stored(filed.join(firsts, "text_key"), "filed-lines")
+
+    place, other_place = F.struct(*LINE), F.struct("other_doc", "other_line")
+    others = filed.select("key", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n"]], F.col("text_key").alias("other"))
+    close = (place > other_place) & F.expr("abs(n - other_n) <= greatest(n, other_n) div 10 and greatest(n, other_n) >= 20")
+    open_ = filed.join(near, LINE, "left_anti")
+    earliest = others.groupBy("key").agg(F.min(F.struct("other_doc", "other_line", "other_n", "other")).alias("o")).select("key", "o.*")
+    settled = _near(open_.join(earliest, "key").where(close).select("text_key", "other"), lines)
+    open_ = open_.join(settled, "text_key", "left_anti")
+    rest = _near(open_.join(others, "key").where(close).select("text_key", "other"), lines)
+    return firsts.join(settled.union(rest), "text_key", "left_semi").select(*LINE)
+
+
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Take out of every text the lines that repeat an earlier line of any document.
 
     Documents count in the order of their ids, lines in the order of the text.
     A line goes if an earlier one is the same or, from five words on, differs by
-    one word put in, left out or changed; words are separated by single blanks.
+    words put in, left out or changed: one, or one in ten of the longer line's
+    words if that is more. Words are separated by single blanks.
     Lines of blanks stay. All rows and columns are returned, with ``n_lines`` and
     ``n_removed`` added. A text may become empty; null texts stay null. Rows
     that repeat an id and its text count as one document.
@@ -124,11 +191,12 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     firsts = lines.withColumn("words", F.split("words", " "))
     firsts = firsts.withColumn("kept", F.when(F.size("words") >= FEWEST_WORDS, _kept("words")))
     firsts = firsts.withColumn("keys", _keys("words", "kept", "0"))
-    firsts = firsts.groupBy(*same).agg(F.min(F.struct(*LINE)).alias("first"), F.first("keys").alias("keys"))
-    firsts = stored(firsts.select(*same, "first.doc", "first.line", "keys"), "distinct-lines")
-    near = stored(_later_near_copies(texts, firsts), "near-lines")
+    firsts = firsts.groupBy(*same).agg(F.min(F.struct(*LINE)).alias("first"), F.first("keys").alias("keys"), F.first(F.size("words")).alias("n"))
+    firsts = stored(firsts.select(*same, "first.doc", "first.line", "keys", "n"), "distinct-lines")
+    near = stored(_later_near_copies(texts, firsts.drop("n")), "near-lines")
+    near = near.union(_later_far_copies(lines, firsts, near))
 
-    kept = firsts.drop("keys").join(near, LINE, "left_anti").withColumn("kept", F.struct(*LINE)).select(*same, "kept")
+    kept = firsts.drop("keys", "n").join(near, LINE, "left_anti").withColumn("kept", F.struct(*LINE)).select(*same, "kept")
     removed = lines.join(kept, same, "left").where(~F.struct(*LINE).eqNullSafe(F.col("kept")))
     removed = removed.groupBy("doc").agg(F.collect_set("line").alias("_removed"))
     out = docs.drop("n_lines", "n_removed").withColumn("doc", doc).join(removed, "doc", "left").drop("doc")

@@ -52,30 +52,54 @@ def test_exact_dedup_keeps_the_longest_and_remembers_batches(spark, texts):
     assert index.add(later.limit(0)).count() == 0
 
 
-def test_lines_within_one_word_of_an_earlier_line_go(spark, texts):
+def near_lines(a, b):
+    """Whether word lists are equal or, from five words on, differ in one word or one in ten."""
+    most = max(1, max(len(a), len(b)) // 10)
+    if a == b or min(len(a), len(b)) < 5 or abs(len(a) - len(b)) > most:
+        return a == b
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+        if min(row) > most:
+            return False
+    return row[-1] <= most
+
+
+def test_lines_near_an_earlier_line_go(spark, texts):
     long = [f"w{i}" for i in range(133)]
     docs = texts + [" ".join(long), " ".join(long[:79] + long[80:]), " ".join(long[:40] + ["x"] + long[40:])]
     seen, want = [], []
 
-    def near(a, b):
-        if a == b:
-            return True
-        a, b = sorted((a.split(" "), b.split(" ")), key=len)
-        if len(a) < 5 or len(b) - len(a) > 1:
-            return False
-        same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-        return a[same + (len(a) == len(b)) :] == b[same + 1 :]
-
     for i, text in enumerate(docs):
         kept = []
         for line in (text or "").split("\n"):
-            if not line.strip(" ") or not any(near(line, s) for s in seen):
+            if not line.strip(" ") or not any(near_lines(line.split(" "), s.split(" ")) for s in seen):
                 kept.append(line)
             seen += [line] if line.strip(" ") else []
         want.append((i, None if text is None else "\n".join(kept)))
     assert rows(line_dedup.remove_repeated_lines(table(spark, docs)), "doc_id", "text") == sorted(want, key=repr)
 
 
+def test_long_lines_may_differ_in_one_word_of_ten(spark):
+    rng = random.Random(3)
+    lines = []
+    for size in [17, 18, 19, 20, 27, 29, 30, 45, 81, 100, 133]:
+        base = [f"w{rng.randrange(60)}" for _ in range(size)]
+        lines.append(base)
+        for changes in [1, 2, size // 10, size // 10, size // 10 + 1, size // 10 + 2]:
+            copy = list(base)
+            for k in range(changes):
+                at = (k + 1) * len(copy) // (changes + 1)
+                copy[at : at + rng.randrange(2)] = [f"x{rng.randrange(999)}"] * rng.randrange(2)
+            lines.append(copy)
+    rng.shuffle(lines)
+    want = [(i, "" if any(near_lines(a, b) for b in lines[:i]) else " ".join(a)) for i, a in enumerate(lines)]
+    found = line_dedup.remove_repeated_lines(table(spark, [" ".join(a) for a in lines]))
+    assert rows(found, "doc_id", "text") == sorted(want, key=repr)
+
+
 def test_near_duplicate_groups_equal_pairwise_comparison(spark, texts):
     def shingles(text):
         words = (text or "").lower().split()
