@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from periodix.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    pieces,
     pseudonyms,
     quality,
     repeated_passages,
@@ -118,3 +120,17 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train(sorted((r[0], r[1]) for r in docs.join(labels, "doc_id").select("features", "quality").collect()))
     scored = quality.score_quality(docs, model, host=F.col("source"), section=F.col("lang"))
     return scored.withColumn("good", F.col("score") >= 0.5)
+
+
+def encode_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Every document encoded into pieces and decoded again, as counts and digests.
+
+    ``model`` is the path of a SentencePiece model; by default the 32,000-piece one in the folder ``TOKENIZER_DIR``.
+    """
+    with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        raw = file.read()
+    encoded = pieces.encode(_table(spark, root, "documents").select("doc_id", "text"), raw).drop("text")
+    n_tokens, digest = pieces.count_and_digest("ids")
+    return pieces.decode(encoded, raw).select(
+        "doc_id", n_tokens.alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
