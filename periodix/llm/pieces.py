@@ -234,14 +234,16 @@ def _one_byte_each(error: UnicodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
 
-def decode_ids(ids: list[int] | None, surfaces: list[bytes]) -> str:
+def decode_ids(ids: list[int] | None, model: PieceModel) -> str:
     """The text of ``ids``, without the space that encoding put in front; bytes that are no text become U+FFFD.
 
     Start and end ids have no text; they are expected around a text, not between the bytes of a character.
     """
     codecs.register_error("one-byte-each", _one_byte_each)
-    joined = b"".join([surfaces[i] for i in ids or ()])
-    return joined.removeprefix(b" ").decode("utf-8", "one-byte-each")
+    joined = b"".join([model.surfaces[i] for i in ids or ()])
+    if not ids or ids[0] != model.bytes[ord(" ")]:
+        joined = joined.removeprefix(b" ")
+    return joined.decode("utf-8", "one-byte-each")
 
 
 def decode(docs: DataFrame, model: bytes, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
@@ -251,9 +253,9 @@ def decode(docs: DataFrame, model: bytes, ids_column: str = "ids", text_column:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surfaces = PieceModel(model).surfaces
+        known = PieceModel(model)
         for batch in batches:
-            texts = [decode_ids(None if x is None else x.tolist(), surfaces) for x in _rows(batch.column(batch.num_columns - 1))]
+            texts = [decode_ids(None if x is None else x.tolist(), known) for x in _rows(batch.column(batch.num_columns - 1))]
             yield _replaced(batch, pa.array(texts, pa.string()), text_column)
 
     return _mapped(docs, docs[ids_column], text_column, StringType(), run)

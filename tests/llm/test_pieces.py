@@ -57,8 +57,8 @@ def test_tables_are_encoded_and_decoded_like_the_library(spark, model_bytes, lib
 
 def test_any_ids_decode_like_the_library(model_bytes, library):
     rng = random.Random(4)
-    surfaces = pieces.PieceModel(model_bytes).surfaces
+    model = pieces.PieceModel(model_bytes)
     cases = [[rng.randrange(3, rng.choice([260, 32000])) for _ in range(rng.randrange(9))] for _ in range(3000)]
     for ids in cases:
-        assert pieces.decode_ids(ids, surfaces) == library.decode(ids)
-    assert pieces.decode_ids(None, surfaces) == ""
+        assert pieces.decode_ids(ids, model) == library.decode(ids)
+    assert pieces.decode_ids(None, model) == ""
