@@ -18,6 +18,7 @@ from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
@@ -25,7 +26,9 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
 SPACE = "▁"
 NONE = np.int64(1) << 40
 #: Distinct words that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Bytes of text, or ids, that are handled at once; a single text is not cut.
+PORTION = 2_000_000
 #: Characters of new words that are merged at once; words are not cut.
 TOGETHER = 1_000_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -223,7 +226,7 @@ def encode(docs: DataFrame, model: bytes, text_column: str = "text", ids_column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(PieceModel(model))
-        for batch in batches:
+        for batch in _portions(batches):
             ids, begins = encoder.encode(batch.column(batch.num_columns - 1).to_pylist())
             yield _replaced(batch, pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids)), ids_column)
 
@@ -254,13 +257,24 @@ def decode(docs: DataFrame, model: bytes, ids_column: str = "ids", text_column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PieceModel(model)
-        for batch in batches:
+        for batch in _portions(batches):
             texts = [decode_ids(None if x is None else x.tolist(), known) for x in _rows(batch.column(batch.num_columns - 1))]
             yield _replaced(batch, pa.array(texts, pa.string()), text_column)
 
     return _mapped(docs, docs[ids_column], text_column, StringType(), run)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where the last column reaches another ``PORTION``, so memory follows the texts and not the rows."""
+    for batch in batches:
+        last = batch.column(batch.num_columns - 1)
+        sizes = pc.binary_length(last) if pa.types.is_string(last.type) else pc.list_value_length(last)
+        portion = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PORTION
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield batch.slice(begin, end - begin)
+
+
 def _rows(lists: pa.ListArray) -> Iterator[np.ndarray | None]:
     values, begins = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
     for i, missing in enumerate(lists.is_null().to_pylist()):
