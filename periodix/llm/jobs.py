@@ -20,6 +20,7 @@ from periodix.llm import (
     quality,
     repeated_passages,
     samples,
+    search,
     toxicity,
 )
 from periodix.llm.stored import stored
@@ -134,3 +135,9 @@ def encode_documents(spark: SparkSession, root: str, model: str | None = None) -
     return pieces.decode(encoded, raw).select(
         "doc_id", n_tokens.alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by weighted shared terms."""
+    found = search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
