@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from periodix.llm import exact_dedup as exact
 from periodix.llm import (
+    conversation_trie,
     decontaminate,
     language,
     line_dedup,
@@ -141,3 +142,10 @@ def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, by weighted shared terms."""
     found = search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=50)
     return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix tree of all conversations, those of a family starting with the same turns."""
+    turns = conversation_trie.turn_keys(_table(spark, root, "conversations"))
+    tree = conversation_trie.prefix_tree(conversation_trie.share_openings(turns))
+    return tree.withColumnRenamed("saved_bytes", "saved_tokens")
