@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodix.operators.panel import date_spine as build_spine
-from periodix.plans import audit, calendar as cal, calendar_tables, daily, history, jobs, monthly, review, weekly
+from periodix.plans import audit, calendar as cal, calendar_tables, daily, history, insights, inventory, jobs, monthly, restatement
+from periodix.plans import review, weekly
 from periodix.plans.panels import WHOLE_SPAN, public_panel
 from periodix.session import run_folder
-from periodix.settings import DEFAULT_SETTINGS
 from periodix.sources import config, deals, ingest
-from periodix.sources.sinks import read_report_table, write_report_table
+from periodix.sources.published import publish, read_report_table, read_report_tables
 from periodix.sources.tables import Sources
 
 WEEKLY_DATE = weekly.DEFAULT_REPORT_DATE
@@ -336,9 +336,9 @@ def union_exclusion_sets(spark: SparkSession, root: str, report_date: date = MON
 def backfill_weekly_compare_new(spark: SparkSession, root: str) -> DataFrame:
     """Computed for every Sunday of 2025 at once and written partitioned by report_date."""
     df = weekly.compare(_src(spark, root), "new", _sundays())
-    path = os.path.join(run_folder(spark, "backfill-weekly-compare-new"), "weekly_compare_new")
-    write_report_table(df, path, DEFAULT_SETTINGS)
-    return read_report_table(spark, path).select("report_date", *FOUR_PERIOD)
+    out = run_folder(spark, "backfill-weekly-compare-new")
+    publish({"weekly_compare_new": df}, out, _sundays())
+    return read_report_table(spark, out, "weekly_compare_new").select("report_date", *FOUR_PERIOD)
 
 
 def backfill_weekly_compare_resale(spark: SparkSession, root: str) -> DataFrame:
@@ -378,16 +378,49 @@ def backfill_completeness_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.weekly_audit_history(_src(spark, root), _sundays())
 
 
+# --- restatements, inventory and insights over many dates ------------------------------------------
+
+
+def weekly_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each weekly total of 2025, as known on the report morning, was changed later."""
+    return restatement.weekly_restatement(_src(spark, root), _sundays())
+
+
+def inventory_months_of_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Months needed to sell each city's new homes at its recent pace, for every month-end from June 2024."""
+    return inventory.months_of_supply(_src(spark, root), cal.month_ends(date(2024, 6, 30), WHOLE_SPAN[1]))
+
+
+def inventory_latest_known(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly inventory of the whole span, the latest earlier figure standing in for a missing Saturday."""
+    return inventory.latest_known(_src(spark, root), cal.sundays(WHOLE_SPAN[0], WHOLE_SPAN[1]))
+
+
+def suspicious_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Reported figures far from the city's usual level, to be checked before the report is made."""
+    return insights.suspicious_figures(_src(spark, root))
+
+
+def holiday_sales_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Sales during the public holidays of 2025 against last year's and the week before."""
+    return insights.holiday_sales(_src(spark, root), 2025)
+
+
+def monthly_size_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly new-home deals by size band and tier, with shares and their change on last year."""
+    return insights.monthly_size_mix(_src(spark, root))
+
+
 # --- sinks and jobs --------------------------------------------------------------------------------
 
 
 def sink_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write two report dates, rewrite the second, and read the folder back."""
+    """Publish two report dates, publish the second again, and read both back."""
     src = _src(spark, root)
-    path = os.path.join(run_folder(spark, "report-tables"), "weekly_compare_new")
+    out = run_folder(spark, "report-tables")
     for r in (date(2025, 6, 15), date(2025, 6, 22), date(2025, 6, 22)):
-        write_report_table(weekly.compare(src, "new", r), path, DEFAULT_SETTINGS)
-    return read_report_table(spark, path).select("report_date", *FOUR_PERIOD, "sort_key")
+        publish({"weekly_compare_new": weekly.compare(src, "new", r)}, out, [r])
+    return read_report_table(spark, out, "weekly_compare_new").select("report_date", *FOUR_PERIOD, "sort_key")
 
 
 def sink_review_snapshot(spark: SparkSession, root: str, report_date: date = WEEKLY_DATE) -> DataFrame:
@@ -399,9 +432,29 @@ def sink_review_snapshot(spark: SparkSession, root: str, report_date: date = WEE
     return review.saved_row_counts(spark, folder)
 
 
+def sort_city_date(spark: SparkSession, root: str, report_date: date = WEEKLY_DATE) -> DataFrame:
+    """The six tables saved for review, in the city and day order in which people check and edit them."""
+    folder = run_folder(spark, "review-order")
+    review.save_review_snapshot(_src(spark, root), report_date, folder)
+    return review.saved_rows(spark, folder).select(
+        "saved_table", "sort_key", "city", "data_date", F.col("deal_area").cast("double").alias("deal_area"), "deal_units",
+        "inventory_units", F.col("inventory_area").cast("double").alias("inventory_area"),
+    )
+
+
 def weekly_report(spark: SparkSession, root: str, report_date: date = WEEKLY_DATE) -> DataFrame:
     return jobs.run_weekly_report(_src(spark, root), report_date, run_folder(spark, "weekly-report"))
 
 
 def monthly_report(spark: SparkSession, root: str, report_date: date = MONTHLY_DATE) -> DataFrame:
     return jobs.run_monthly_report(_src(spark, root), report_date, run_folder(spark, "monthly-report"))
+
+
+def weekly_report_sorted(spark: SparkSession, root: str, report_date: date = WEEKLY_DATE) -> DataFrame:
+    """The seven weekly tables as readers see them: published, then read back with their row order."""
+    out = run_folder(spark, "weekly-report-order")
+    jobs.run_weekly_report(_src(spark, root), report_date, out)
+    return read_report_tables(spark, out, jobs.WEEKLY_TABLES, report_date).select(
+        "report_table", "sort_key", "week_start", "week_no", "label", "value", "tier", "city",
+        "p3", "p2", "p1", "p0", "cur", "prev", "pop", "yoy", "ly", "inventory_units", "inventory_area",
+    )

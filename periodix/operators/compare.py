@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodix.functions.numbers import growth
@@ -49,14 +49,34 @@ def tier_rank(tier: Column | str, settings: ReportSettings = DEFAULT_SETTINGS) -
     )
 
 
-def with_sort_key(df: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, partition: str = "report_date") -> DataFrame:
-    """Add ``sort_key``, the report row order within each report date.
+#: Columns that order the rows of any report table, compared one after another.
+POSITION = ("_major", "_name", "_last", "_number", "_minor")
 
-    Tiers in report order; within a tier cities by name, then the subtotal.
+
+def report_position(df: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> list[Column]:
+    """The columns ``POSITION`` for the rows of a report table, in the order in which readers see them.
+
+    Trends go by period and like-for-like growth by market. Tables with tiers go by tier
+    in report order; within a tier, inventory by growth (null last) and then
+    city, all others by city with the subtotal last. Audits go by data set and city.
     """
-    total_last = (F.col("city") == settings.total_city).cast("int")
-    w = Window.partitionBy(partition).orderBy(tier_rank("tier", settings), F.col("tier"), total_last, F.col("city"))
-    return df.withColumn("sort_key", F.row_number().over(w).cast("int"))
+    names = set(df.columns)
+    major = name = last = number = minor = F.lit(None)
+    period = names & {"week_start", "month_start"}
+    if period:
+        major = F.unix_date(period.pop())
+    elif "tier" in names:
+        major, name = tier_rank("tier", settings), F.col("tier")
+        if "inventory_area" in names:
+            last, number = F.col("pop").isNull().cast("int"), F.round("pop", 9)
+        elif "city" in names:
+            last = (F.col("city") == settings.total_city).cast("int")
+    else:
+        name = F.col("dataset" if "dataset" in names else "market")
+    if "city" in names:
+        minor = F.col("city")
+    kinds = ("int", "string", "int", "double", "string")
+    return [c.cast(kind).alias(to) for c, kind, to in zip((major, name, last, number, minor), kinds, POSITION)]
 
 
 def finish_four_period(rolled: DataFrame) -> DataFrame:

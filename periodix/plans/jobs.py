@@ -1,25 +1,22 @@
-"""The two report jobs: prepare, audit, save for review, then write the result tables.
+"""The two report jobs: prepare, audit, save for review, then publish the result tables.
 
 The prepared panels and snapshots are written once and every result table is
 computed from the written copies. That shares the expensive part (scans,
 reconciliation, spine, fills) across all tables, cuts the lineage before the
 report stage, and lets a person correct the saved copies before rerunning
-only the report stage.
+only the report stage. All tables of a report are published at the same moment.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodix.plans import audit, calendar as cal, monthly, review
-from periodix.plans import common
-from periodix.plans.panels import market_panel
+from periodix.plans import audit, review
 from periodix.settings import DEFAULT_SETTINGS, ReportSettings
-from periodix.sources import deals
-from periodix.sources.sinks import run_concurrently, write_report_table, write_table
+from periodix.sources import published
 from periodix.sources.tables import Sources
 
 WEEKLY_TABLES = (
@@ -41,94 +38,38 @@ MONTHLY_TABLES = (
 )
 
 
-def _summary(spark: SparkSession, out: str, names: list[str], report_date) -> DataFrame:
-    """(table, report_date, row_count) of what was written for ``report_date``."""
-    res = None
-    for name in names:
-        part = (
-            spark.read.parquet(os.path.join(out, name))
-            .where(F.col("report_date") == F.lit(report_date))
-            .agg(F.count("*").alias("row_count"))
-            .select(F.lit(name).alias("table"), F.lit(report_date).alias("report_date"), "row_count")
-        )
-        res = part if res is None else res.unionByName(part)
-    return res
-
-
-def _tag(df: DataFrame, report_date) -> DataFrame:
-    return df if "report_date" in df.columns else df.withColumn("report_date", F.lit(report_date))
+def _run(src: Sources, report_date, out: str, settings: ReportSettings, review_folder: str | None, period: review.Period) -> DataFrame:
+    weekly = period is review.WEEKLY
+    day = period.check(report_date)
+    folder = review_folder or os.path.join(out, "review" if weekly else "review_monthly", f"report_date={day.isoformat()}")
+    if review_folder is None:
+        review.save_review_snapshot(src, day, folder, settings, period)
+    saved = review.load_review_snapshot(src.spark, folder, period)
+    make_report = review.report_from_snapshot if weekly else review.monthly_report_from_snapshot
+    tables = make_report(src, day, saved, settings)
+    names = list(tables)
+    if review_folder is None:
+        # audit what was just saved, before anyone edits it, instead of reading the sources again
+        find_gaps = audit.weekly_audit if weekly else audit.monthly_audit
+        gaps = find_gaps(src, day, settings, panels=review.joined_panels(saved), snapshots=review.joined_snapshots(saved))
+        tables["audit_weekly" if weekly else "audit_monthly"] = gaps.withColumn("report_date", F.lit(day))
+    published.publish(tables, out, [day], settings)
+    return published.row_counts(src.spark, out, day).where(F.col("table").isin(*names))
 
 
 def run_weekly_report(
     src: Sources, report_date, out: str, settings: ReportSettings = DEFAULT_SETTINGS, review_folder: str | None = None
 ) -> DataFrame:
-    """Weekly job. Writes the review snapshot, the audit and the seven weekly tables below ``out``.
+    """Weekly job. Saves the review snapshot and publishes the audit and the seven weekly tables below ``out``.
 
-    When ``review_folder`` holds a corrected snapshot, the report is computed
-    from it instead of a fresh one.
+    Returns (table, report_date, row_count). When ``review_folder`` holds a
+    corrected snapshot, the report is computed from it instead of a fresh one.
     """
-    r = cal.check_weekly(report_date)
-    folder = review_folder or os.path.join(out, "review", f"report_date={r.isoformat()}")
-    if review_folder is None:
-        review.save_review_snapshot(src, r, folder, settings)
-    saved = review.load_review_snapshot(src.spark, folder)
-    writes = []
-    if review_folder is None:
-        # audit what was just saved, before anyone edits it, instead of reading the sources again
-        panels = {m: saved[f"{m}_current"].unionByName(saved[f"{m}_ly"]) for m in ("new", "resale")}
-        snaps = saved["inventory_current"].unionByName(saved["inventory_previous"])
-        found = _tag(audit.weekly_audit(src, r, settings, panels=panels, snapshots=snaps), r)
-        writes.append(lambda: write_report_table(found, os.path.join(out, "audit_weekly"), settings, sort=False, report_dates=[r]))
-    tables = review.report_from_snapshot(src, r, saved, settings)
-    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings, report_dates=[r]) for name, df in tables.items()]
-    run_concurrently(writes, settings.concurrent_writes)
-    return _summary(src.spark, out, list(WEEKLY_TABLES), r)
-
+    return _run(src, report_date, out, settings, review_folder, review.WEEKLY)
 
-def run_monthly_report(src: Sources, report_date, out: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Monthly job: filled panels saved once, audit, then the six monthly tables below ``out``."""
-    e = cal.check_monthly(report_date)
-    spans = cal.monthly_spans(e)
-    folder = os.path.join(out, "review_monthly", f"report_date={e.isoformat()}")
-    ranges = cal.merge_ranges([(s.start, s.end) for s in spans])
-    inv = cal.monthly_inventory_dates(e)
-    # optionally read the deal tables once, cut to the report's days, for both panels and the snapshots
-    scoped, kept = deals.report_scope(src, ranges, list(inv.values()), settings.share_report_scans)
-    prepared = {m: market_panel(scoped, m, ranges, settings, supplement=True) for m in ("new", "resale")}
-    prepared["inventory"] = deals.inventory_snapshots(scoped, list(inv.values()), settings)
-    paths = {name: os.path.join(folder, name) for name in prepared}
-    try:
-        run_concurrently(
-            [lambda df=df, path=paths[name]: write_table(df, path) for name, df in prepared.items()],
-            settings.concurrent_writes,
-        )
-    finally:
-        for df in kept:
-            df.unpersist()
-    saved = {m: src.spark.read.parquet(paths[m]) for m in ("new", "resale")}
-    snaps = src.spark.read.parquet(paths["inventory"])
-    found = _tag(audit.monthly_audit(src, e, settings, panels=saved, snapshots=snaps), e)
 
-    dates = [e]
-    tables = {
-        "monthly_trend_new": common.monthly_trend_frame(
-            common.trend(src, "new", dates, cal.monthly_trend_slots, settings, panel=saved["new"])
-        ),
-        "monthly_trend_resale": common.monthly_trend_frame(
-            common.trend(src, "resale", dates, cal.monthly_trend_slots, settings, panel=saved["resale"])
-        ),
-        "monthly_compare_new": common.four_period_compare(
-            src, "new", dates, cal.monthly_compare_slots, settings, panel=saved["new"]
-        ),
-        "monthly_compare_resale": common.four_period_compare(
-            src, "resale", dates, cal.monthly_compare_slots, settings, panel=saved["resale"]
-        ),
-        "monthly_inventory_change": common.inventory_change(
-            src, [(e, inv["current"], inv["previous"])], settings, snapshots=snaps
-        ),
-        "ytd_like_for_like": monthly.ytd_like_for_like(src, e, settings, panels=saved),
-    }
-    writes = [lambda: write_report_table(found, os.path.join(out, "audit_monthly"), settings, sort=False, report_dates=[e])]
-    writes += [lambda df=df, name=name: write_report_table(df, os.path.join(out, name), settings, report_dates=[e]) for name, df in tables.items()]
-    run_concurrently(writes, settings.concurrent_writes)
-    return _summary(src.spark, out, list(MONTHLY_TABLES), e)
+def run_monthly_report(
+    src: Sources, report_date, out: str, settings: ReportSettings = DEFAULT_SETTINGS, review_folder: str | None = None
+) -> DataFrame:
+    """Monthly job: the same for the six monthly tables, with gaps also filled from the supplement."""
+    return _run(src, report_date, out, settings, review_folder, review.MONTHLY)

@@ -159,10 +159,10 @@ def secondary_resale_units(src: Sources, ranges: DateRanges = None) -> DataFrame
     return s.select("city", "data_date", "deal_units")
 
 
-def inventory_snapshots(src: Sources, dates: list[date], settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def inventory_snapshots(src: Sources, dates: list[date] | None, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """(city, snapshot_date, inventory_units, inventory_area) for configured inventory cities.
 
-    Only rows dated exactly on a snapshot date count. Among differing rows of one
+    Only rows dated exactly on a snapshot date count; without ``dates`` every day is one. Among differing rows of one
     city and date the higher area wins, NULL last. Area is in 10,000 m², rounded
     half-up to 2 decimals per city before any total is taken.
     """
@@ -172,7 +172,7 @@ def inventory_snapshots(src: Sources, dates: list[date], settings: ReportSetting
         & (F.col("dimension_type") == "city")
         & (F.col("property_type") == pt)
         & (F.col("segment") == "overall")
-        & F.col("data_date").isin(*sorted(set(dates)))
+        & (F.lit(True) if dates is None else F.col("data_date").isin(*sorted(set(dates))))
     )
     p = p.join(config.inventory_keys(src), "city", "left_semi")
     best = p.groupBy("city", "data_date").agg(

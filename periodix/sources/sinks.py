@@ -1,53 +1,13 @@
-"""Writers for report tables and review snapshots.
-
-Report tables are partitioned by ``report_date`` and written with dynamic
-partition overwrite: rerunning one report date replaces that date's folder and
-leaves every other date untouched, so reruns and backfills are idempotent.
-"""
+"""Writers for prepared tables, and concurrent submission of independent writes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodix.operators.compare import with_sort_key
-from periodix.settings import DEFAULT_SETTINGS, ReportSettings
-
-
-def write_report_table(
-    df: DataFrame,
-    path: str,
-    settings: ReportSettings = DEFAULT_SETTINGS,
-    sort: bool = True,
-    report_dates: Sequence[date] = (),
-) -> None:
-    """Write a report table partitioned by report_date, replacing only the dates present in ``df``.
-
-    ``report_dates`` are replaced as well if ``df`` has no row for them: each
-    first gets an empty file with the table's columns, so rows of an earlier run
-    are gone and a table without any row can still be read.
-
-    With ``sort`` a ``sort_key`` column stores the report row order (tiers in
-    report order, cities by name, then the subtotal), so readers need not know it.
-    """
-    out = with_sort_key(df, settings) if sort and "tier" in df.columns and "city" in df.columns else df
-    for day in report_dates:
-        out.limit(0).drop("report_date").write.mode("overwrite").parquet(f"{path}/report_date={day.isoformat()}")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
-
-
-def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite one table at ``path`` (whole-table overwrite)."""
@@ -57,6 +17,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def store_together(frames: dict[str, DataFrame], folder: str, max_workers: int) -> DataFrame:
+    """Write ``frames`` below ``folder`` side by side; returns all their rows, columns that one lacks being null."""
+    paths = {name: f"{folder}/{name}" for name in frames}
+    run_concurrently([lambda df=df, path=paths[name]: df.write.parquet(path) for name, df in frames.items()], max_workers)
+    out = None
+    for name, df in frames.items():
+        part = df.sparkSession.read.schema(df.schema).parquet(paths[name])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """(saved_table, row_count) read back from each written table."""
     out = None

@@ -15,6 +15,7 @@ from periodix import catalog
 from periodix.plans import jobs
 from periodix.session import run_folder
 from periodix.settings import DEFAULT_SETTINGS
+from periodix.sources.published import read_report_table
 from periodix.sources.tables import Sources
 from tests.compare import diff, spark_rows
 
@@ -40,7 +41,7 @@ MONTHLY = {
 
 
 def _written(spark, out, name, report_date, columns):
-    return spark.read.parquet(os.path.join(out, name)).where(F.col("report_date") == F.lit(report_date)).select(*columns)
+    return read_report_table(spark, out, name).where(F.col("report_date") == F.lit(report_date)).select(*columns)
 
 
 @pytest.mark.parametrize("shared", [False, True])
