@@ -131,8 +131,3 @@ def default_weekly_anchor(today: Column | str) -> Column:
 def default_monthly_anchor(today: Column | str) -> Column:
     """Last day of the month before ``today``."""
     return F.date_sub(month_start(today), 1)
-
-
-def days_between(start: Column, end: Column) -> Column:
-    """Inclusive day count of a range."""
-    return (F.datediff(end, start) + 1).cast("int")

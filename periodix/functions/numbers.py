@@ -29,9 +29,6 @@ def round_half_up(value: Column | str, digits: int = 2) -> Column:
     return F.round(_c(value), digits)
 
 
-def zero_if_null(value: Column | str) -> Column:
-    return F.coalesce(_c(value), F.lit(0))
-
 
 def parse_area_text(text: Column | str) -> Column:
     """Area written as text: blanks trimmed; empty, 'N/A', unparseable or NULL text is NULL."""

@@ -64,11 +64,6 @@ def public_panels(src: Sources, market: str, report_date=DEFAULT_REPORT_DATE, se
     return public_panel(panels(src, market, report_date, settings), market)
 
 
-def snapshots(src: Sources, report_date=DEFAULT_REPORT_DATE, settings: ReportSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
-    """Inventory snapshots of one weekly report, keyed 'current' and 'previous'."""
-    (r,) = _dates(report_date)
-    return {k: snapshot(src, d, settings) for k, d in cal.weekly_inventory_dates(r).items()}
-
 
 def snapshot(src: Sources, snapshot_date: date, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """(city, snapshot_date, inventory_units, inventory_area DOUBLE) on exactly one date."""
@@ -78,7 +73,3 @@ def snapshot(src: Sources, snapshot_date: date, settings: ReportSettings = DEFAU
         "inventory_units",
         F.col("inventory_area").cast("double").alias("inventory_area"),
     )
-
-
-def drop_date(df: DataFrame) -> DataFrame:
-    return df.drop("report_date")

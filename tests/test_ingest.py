@@ -32,7 +32,12 @@ def test_reports_over_the_ingested_table_prune_days_and_match(spark, data_root):
     paths = ingest.ingest_primary(src, run_folder(spark, "test-ingest-report"))
     ingested = ingest.ingested_sources(src, paths)
     got_df = weekly.compare(ingested, "new", "2025-06-22")
-    plan = got_df._jdf.queryExecution().executedPlan().toString()
+    # Plans shorten what is longer than this, such as the path of the table.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = got_df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     # the primary scan reads only the day folders the report needs
     assert re.search(r"status=v.*PartitionFilters: \[[^\]]*data_date", plan), plan
     valid_rows = ingest.flag_primary(src).where(F.col("reject_reason").isNull()).drop("reject_reason")
