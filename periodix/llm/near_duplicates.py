@@ -1,7 +1,8 @@
 """Near-duplicate documents: a Jaccard join of word shingles with adaptive multi-match prefixes.
 
 Two similar sets must share tokens among the first few of each, in any order
-that all sets keep to. Here that is the order of the tokens' hashes. A prefix
+that all sets keep to. Here that is the order of the tokens' hashes, with the most
+used tokens last, as prefixes of rare tokens make few candidates. A prefix
 that is longer by one token must share one token more. Each document's prefix
 is lengthened by the number of frequent tokens in it, as these make many
 candidates: it then has to share more tokens than it has frequent ones, so at
@@ -33,6 +34,8 @@ FREQUENT = 32
 #: Tokens by which any prefix may grow, besides doubling.
 SPARE = 8
 LAST = np.uint64((1 << 64) - 1)
+#: So many of the most used tokens are put last. Any order gives the same result; this one makes it cheap.
+MOST_USED = 500_000
 
 
 def _prefix_length(n, percent: int):
@@ -40,14 +43,38 @@ def _prefix_length(n, percent: int):
     return n - (n * percent + 99) // 100 + 1
 
 
-def _sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
+def _most_used(docs: DataFrame, length: int, percent: int) -> np.ndarray:
+    """The hashes that begin most sets when these are in plain hash order, ascending."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_hashes(batch.column(0).to_pylist()):
+                tokens = shingle_set(words, length)
+                first = tokens[: _prefix_length(len(tokens), percent)] if len(tokens) else tokens
+                yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int64))], names=["token"])
+
+    uses = docs.select("text").mapInArrow(run, "token bigint").groupBy("token").count()
+    most = uses.where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "token").limit(MOST_USED)
+    return np.sort(most.select("token").toArrow().column(0).to_numpy().view(np.uint64))
+
+
+def _ordered(tokens: np.ndarray, late: np.ndarray) -> np.ndarray:
+    """The hashes less their last bit, ascending; those in ``late`` come after all others."""
+    if not len(late):
+        return tokens >> np.uint64(1)
+    is_late = late[np.minimum(np.searchsorted(late, tokens), len(late) - 1)] == tokens
+    short = tokens >> np.uint64(1)
+    return np.concatenate([short[~is_late], short[is_late] | np.uint64(1 << 63)])
+
+
+def _sets(docs: DataFrame, length: int, percent: int, late: np.ndarray) -> DataFrame:
     """Per document: id, n (set size), digest of the set, and its longest prefix; with ``percent`` 0 that is the whole set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, digests, prefixes = [], [], []
             for words in word_hashes(batch.column(1).to_pylist()):
-                tokens = shingle_set(words, length)
+                tokens = _ordered(shingle_set(words, length), late)
                 n.append(len(tokens))
                 places = np.arange(1, 2 * len(tokens), 2, dtype=np.uint64)
                 digests.append(((tokens * places).sum(), (tokens ^ (tokens >> np.uint64(7)) * places).sum()) if len(tokens) else (0, 0))
@@ -118,7 +145,8 @@ def near_duplicate_groups(
     nothing. Ids must be unique and not null.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sets = stored(_sets(docs, length, percent), "shingle-prefixes")
+    late = _most_used(docs, length, percent)
+    sets = stored(_sets(docs, length, percent, late), "shingle-prefixes")
     same = ["n", "d1", "d2"]
     groups = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"), F.first("prefix").alias("prefix"))
     groups = stored(groups, "equal-sets")
@@ -129,7 +157,7 @@ def near_duplicate_groups(
     def similar(pairs: DataFrame) -> DataFrame:
         likely = stored(_similar(pairs, prefixes, percent), "likely-pairs")
         wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        whole = stored(_sets(docs.join(wanted, "id", "left_semi"), length, 0), "candidate-sets")
+        whole = stored(_sets(docs.join(wanted, "id", "left_semi"), length, 0, late), "candidate-sets")
         return stored(_similar(likely, whole, percent), "links")
 
     links = _links(keys, similar, percent)

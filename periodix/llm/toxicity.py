@@ -12,9 +12,11 @@ score. Words that share only a stem with the training text still save bytes.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -23,6 +25,8 @@ from periodix.llm.annotate import Annotator, annotate
 WINDOW = 8
 ORDINARY_BYTES = 8_000
 LEVEL = 5
+#: Odd factors that turn the two neighbours' numbers into one.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
 def _windows(text: str) -> list[bytes]:
@@ -32,11 +36,19 @@ def _windows(text: str) -> list[bytes]:
 
 def _word_uses(texts: list[str]) -> Counter:
     """Different neighbourhoods that each word is used in; a passage copied into many texts counts once."""
-    seen = set()
+    numbers: defaultdict[str, int] = defaultdict(count(1).__next__)
+    uses = []
     for text in texts:
         words = text.lower().split()
-        seen.update(zip(words, words[1:] + [""], [""] + words[:-1]))
-    return Counter(word for word, _, _ in seen)
+        # Two numbers a use, not three words: the sample's neighbourhoods then take little memory.
+        word = np.fromiter(map(numbers.__getitem__, words), dtype=np.uint64, count=len(words))
+        around = np.append(word[1:], np.uint64(0))[: len(word)] * FACTORS[0] + np.append(np.uint64(0), word[:-1])[: len(word)] * FACTORS[1]
+        uses.append(np.stack([word, around], axis=1))
+    found = np.concatenate(uses or [np.zeros((0, 2), dtype=np.uint64)])
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    new = np.append(True, (found[1:] != found[:-1]).any(axis=1))[: len(found)]
+    counts = np.bincount(found[new, 0].astype(np.int64), minlength=len(numbers) + 1)
+    return Counter(dict(zip(numbers, counts[1:].tolist())))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
