@@ -36,6 +36,9 @@ SPARE = 8
 LAST = np.uint64((1 << 64) - 1)
 #: So many of the most used tokens are put last. Any order gives the same result; this one makes it cheap.
 MOST_USED = 500_000
+#: Tokens that are counted together, and how often one must be among them to count at all.
+COUNTED = 4_000_000
+REPEATED = 3
 
 
 def _prefix_length(n, percent: int):
@@ -43,18 +46,28 @@ def _prefix_length(n, percent: int):
     return n - (n * percent + 99) // 100 + 1
 
 
-def _most_used(docs: DataFrame, length: int, percent: int) -> np.ndarray:
-    """The hashes that begin most sets when these are in plain hash order, ascending."""
+def _most_used(docs: DataFrame, length: int) -> np.ndarray:
+    """The most used tokens, ascending. Those that are rare in each portion of documents are not counted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, size = [], 0
+
+        def repeated() -> pa.RecordBatch:
+            tokens, uses = np.unique(np.concatenate(portion or [np.zeros(0, np.uint64)]), return_counts=True)
+            often = uses >= REPEATED
+            return pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(uses[often])], names=["token", "uses"])
+
         for batch in batches:
             for words in word_hashes(batch.column(0).to_pylist()):
-                tokens = shingle_set(words, length)
-                first = tokens[: _prefix_length(len(tokens), percent)] if len(tokens) else tokens
-                yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int64))], names=["token"])
-
-    uses = docs.select("text").mapInArrow(run, "token bigint").groupBy("token").count()
-    most = uses.where(F.col("count") > FREQUENT).orderBy(F.desc("count"), "token").limit(MOST_USED)
+                portion.append(shingle_set(words, length))
+                size += len(portion[-1])
+                if size >= COUNTED:
+                    yield repeated()
+                    portion, size = [], 0
+        yield repeated()
+
+    uses = docs.select("text").mapInArrow(run, "token bigint, uses bigint").groupBy("token").agg(F.sum("uses").alias("uses"))
+    most = uses.where(F.col("uses") > FREQUENT).orderBy(F.desc("uses"), "token").limit(MOST_USED)
     return np.sort(most.select("token").toArrow().column(0).to_numpy().view(np.uint64))
 
 
@@ -145,7 +158,7 @@ def near_duplicate_groups(
     nothing. Ids must be unique and not null.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    late = _most_used(docs, length, percent)
+    late = _most_used(docs, length)
     sets = stored(_sets(docs, length, percent, late), "shingle-prefixes")
     same = ["n", "d1", "d2"]
     groups = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("first"), F.first("prefix").alias("prefix"))
