@@ -58,13 +58,16 @@ def report_position(df: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS)
 
     Trends go by period and like-for-like growth by market. Tables with tiers go by tier
     in report order; within a tier, inventory by growth (null last) and then
-    city, all others by city with the subtotal last. Audits go by data set and city.
+    city, all others by city with the subtotal last. Audits go by data set and city,
+    config entries by table and city.
     """
     names = set(df.columns)
     major = name = last = number = minor = F.lit(None)
     period = names & {"week_start", "month_start"}
     if period:
         major = F.unix_date(period.pop())
+    elif "config" in names:
+        name = F.col("config")
     elif "tier" in names:
         major, name = tier_rank("tier", settings), F.col("tier")
         if "inventory_area" in names:

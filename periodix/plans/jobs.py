@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from periodix.plans import audit, review
 from periodix.settings import DEFAULT_SETTINGS, ReportSettings
 from periodix.sources import published
+from periodix.sources.config import invalid_entries
 from periodix.sources.tables import Sources
 
 WEEKLY_TABLES = (
@@ -53,6 +54,7 @@ def _run(src: Sources, report_date, out: str, settings: ReportSettings, review_f
         find_gaps = audit.weekly_audit if weekly else audit.monthly_audit
         gaps = find_gaps(src, day, settings, panels=review.joined_panels(saved), snapshots=review.joined_snapshots(saved))
         tables["audit_weekly" if weekly else "audit_monthly"] = gaps.withColumn("report_date", F.lit(day))
+    tables["unused_config"] = invalid_entries(src, settings).drop("valid").withColumn("report_date", F.lit(day))
     published.publish(tables, out, [day], settings)
     return published.row_counts(src.spark, out, day).where(F.col("table").isin(*names))
 
@@ -60,7 +62,7 @@ def _run(src: Sources, report_date, out: str, settings: ReportSettings, review_f
 def run_weekly_report(
     src: Sources, report_date, out: str, settings: ReportSettings = DEFAULT_SETTINGS, review_folder: str | None = None
 ) -> DataFrame:
-    """Weekly job. Saves the review snapshot and publishes the audit and the seven weekly tables below ``out``.
+    """Weekly job. Saves the review snapshot and publishes the audit, unused config entries and the seven weekly tables below ``out``.
 
     Returns (table, report_date, row_count). When ``review_folder`` holds a
     corrected snapshot, the report is computed from it instead of a fresh one.

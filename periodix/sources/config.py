@@ -169,5 +169,5 @@ def config_entries(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) ->
 
 
 def invalid_entries(src: Sources, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Config entries that no job will use, for the run log."""
+    """Config entries that no job will use; report jobs publish them with the report."""
     return config_entries(src, settings).where(~F.col("valid"))

@@ -133,7 +133,11 @@ def feed_daily_area(src: Sources, ranges: DateRanges = None, settings: ReportSet
         & (F.col("type") == settings.feed_type)
         & ts_in_ranges("data_time", ranges)
     )
-    latest = newest_versions(f, ["data_time"])
+    return daily_feed_totals(newest_versions(f, ["data_time"]), settings)
+
+
+def daily_feed_totals(latest: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """(city, data_date, deal_area) of the feed city from the newest version (data_time, area) of each observation."""
     daily = latest.groupBy(F.to_date("data_time").alias("data_date")).agg(F.sum("area").alias("area"))
     return daily.select(
         F.lit(settings.feed_city).alias("city"),

@@ -1,103 +1,32 @@
 """Streaming maintenance of the feed city's daily citywide new-home area.
 
-Versions of observations arrive in creation order, possibly days late. State is
-kept per calendar day of the observation: for each observation time, the
-newest version seen so far. Every micro-batch re-emits the total of each day it
-touched, and the sink overwrites exactly those days in the result table, so a
-late version updates its past day and a replayed batch after a restart writes
-the same rows again instead of adding to them.
-
-State per key is bounded by the observations of one day, so it stays small
-however long the stream runs; keys spread over all days.
+Versions of observations arrive in creation order, possibly days late. Spark's
+own aggregation keeps the newest version of each observation, with its state
+on disk. Every micro-batch writes the observations that it changed to a folder
+of its own, so a batch that is replayed after a restart writes the same rows to the
+same place, and a late version updates its past day. Readers take the newest version
+of each observation and add up the days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from periodix.functions.numbers import parse_area_text
 from periodix.settings import DEFAULT_SETTINGS, ReportSettings
+from periodix.sources.deals import daily_feed_totals, newest_versions
 from periodix.sources.tables import SCHEMAS
 
-OUTPUT_SCHEMA = "city STRING, data_date DATE, deal_area DOUBLE"
-STATE_SCHEMA = "obs ARRAY<STRING>, created ARRAY<STRING>, areas ARRAY<STRING>"
-TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-
-def _newer(a: tuple[str, Decimal | None], b: tuple[str, Decimal | None]) -> bool:
-    """True when version ``a`` beats ``b``: later creation, then the higher area, NULL lowest."""
-    if a[0] != b[0]:
-        return a[0] > b[0]
-    if a[1] is None:
-        return False
-    return b[1] is None or a[1] > b[1]
-
-
-def _day_total(versions: dict[str, tuple[str, Decimal | None]], scale: Decimal) -> float | None:
-    areas = [v[1] for v in versions.values() if v[1] is not None]
-    if not areas:
-        return None
-    return float((sum(areas) * scale).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-
-
-def make_day_updater(settings: ReportSettings = DEFAULT_SETTINGS):
-    city = settings.feed_city
-    scale = settings.area_scale
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        versions: dict[str, tuple[str, Decimal | None]] = {}
-        if state.exists:
-            obs, created, areas = state.get
-            for o, c, a in zip(obs, created, areas):
-                versions[o] = (c, None if a is None else Decimal(a))
-        for pdf in batches:
-            for o, c, a in zip(pdf["obs"], pdf["created"], pdf["area"]):
-                cand = (c, None if a is None or pd.isna(a) else Decimal(str(a)))
-                if o not in versions or _newer(cand, versions[o]):
-                    versions[o] = cand
-        keys = sorted(versions)
-        state.update(
-            (
-                keys,
-                [versions[k][0] for k in keys],
-                [None if versions[k][1] is None else str(versions[k][1]) for k in keys],
-            )
-        )
-        yield pd.DataFrame({"city": [city], "data_date": [key[0]], "deal_area": [_day_total(versions, scale)]})
-
-    return update
+OBSERVATION = "data_time TIMESTAMP_NTZ, create_time TIMESTAMP_NTZ, area DECIMAL(30,6), batch BIGINT"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def feed_updates(stream: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per touched day, the day's current total: the stateful part of the stream."""
-    rows = stream.where((F.col("district") == settings.feed_district) & (F.col("type") == settings.feed_type)).select(
-        F.to_date("data_time").alias("data_date"),
-        F.date_format("data_time", TS_FORMAT).alias("obs"),
-        F.date_format("create_time", TS_FORMAT).alias("created"),
-        parse_area_text("area").cast("string").alias("area"),
-    )
-    return rows.groupBy("data_date").applyInPandasWithState(
-        make_day_updater(settings), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def _overwrite_days(result_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("data_date")
-            .parquet(result_path)
-        )
-
-    return write
+def newest_observations(stream: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per citywide new-home observation that a batch touches, its newest version so far."""
+    rows = stream.where((F.col("district") == settings.feed_district) & (F.col("type") == settings.feed_type))
+    return newest_versions(rows, ["data_time"])
 
 
 def start_feed_stream(
@@ -117,14 +46,24 @@ def start_feed_stream(
     reader = spark.readStream.schema(SCHEMAS["revision_feed"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    updates = feed_updates(reader.parquet(source_path), settings)
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _overwrite_days(result_path)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
-def read_feed_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select("city", "data_date", "deal_area")
+    updates = newest_observations(reader.parquet(source_path), settings)
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def read_feed_result(spark: SparkSession, result_path: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """(city, data_date, deal_area DOUBLE): the daily totals after the last finished batch."""
+    seen = spark.read.schema(OBSERVATION).parquet(result_path)
+    latest = seen.groupBy("data_time").agg(F.max(F.struct("create_time", "area")).alias("v")).select("data_time", "v.area")
+    return daily_feed_totals(latest, settings).withColumn("deal_area", F.col("deal_area").cast("double"))

@@ -13,6 +13,8 @@ removed at any quiet time.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,7 +67,7 @@ def _published(spark: SparkSession, target: str) -> DataFrame | None:
 def write_days(batch: DataFrame, target: str, batch_id: int) -> None:
     """Write the days that ``batch`` touches, merged with the table's rows, to the batch's own folder."""
     days = [r["data_date"] for r in batch.select("data_date").distinct().collect()]
-    current = read_target(batch.sparkSession, target).where(F.col("data_date").isin(*days))
+    current = read_target(batch.sparkSession, target, days)
     # Rebalance clusters the output by day in evenly sized tasks: a day holding
     # a large share of the rows is split over several tasks, small days packed.
     merged = latest_per_key(current.unionByName(batch)).hint("rebalance", "data_date")
@@ -116,12 +118,26 @@ def start_upsert_stream(
     return writer.start()
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The table after the last published batch; empty before the first."""
+def read_target(spark: SparkSession, target: str, days: list[date] | None = None) -> DataFrame:
+    """The table after the last published batch, or only its ``days``; empty before the first."""
     schema = SCHEMAS["primary_deals"]
     published = _published(spark, target)
     if published is None:
         return spark.createDataFrame([], schema).select(*COLUMNS)
+    if days is not None:
+        published = published.where(F.col("data_date").isin(*days))
+    # One folder a day is read, however many batches have rewritten the day; days are bounded by the calendar.
+    newest = published.groupBy("data_date").agg(F.max("batch").alias("batch")).collect()
+    paths = [f"{target}/data/batch={r.batch}/data_date={r.data_date}" for r in newest]
+    if not paths:
+        return spark.createDataFrame([], schema).select(*COLUMNS)
+    return spark.read.schema(f"{schema}, batch BIGINT").option("basePath", f"{target}/data").parquet(*paths).select(*COLUMNS)
+
+
+def replaced_days(spark: SparkSession, target: str) -> DataFrame:
+    """(data_date, batch): folders that newer batches have replaced; the owner of the storage may remove them."""
+    published = _published(spark, target)
+    if published is None:
+        return spark.createDataFrame([], "data_date DATE, batch BIGINT")
     newest = published.groupBy("data_date").agg(F.max("batch").alias("batch"))
-    rows = spark.read.schema(f"{schema}, batch BIGINT").parquet(f"{target}/data")
-    return rows.join(newest, ["data_date", "batch"], "left_semi").select(*COLUMNS)
+    return published.distinct().join(newest, ["data_date", "batch"], "left_anti")

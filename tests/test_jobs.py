@@ -17,6 +17,7 @@ from periodix.session import run_folder
 from periodix.settings import DEFAULT_SETTINGS
 from periodix.sources.published import read_report_table
 from periodix.sources.tables import Sources
+from tests.builders import make_sources
 from tests.compare import diff, spark_rows
 
 WEEKLY = {
@@ -100,3 +101,12 @@ def test_concurrent_writes_run_every_action_and_raise_the_failure():
     assert sorted(done) == [1, 2, 3]
     run_concurrently([ok(4)], max_workers=1)
     assert 4 in done
+
+
+def test_report_jobs_publish_unusable_config_entries(spark):
+    cfg = [("A", "new_residential", "official", False), ("B", "new_all", "project", False)]
+    src = make_sources(spark, cfg_new=cfg, cfg_tier=[("A", "T9", 1)], cfg_resale=[("A", "resale_all"), ("C", "offices")])
+    out = run_folder(spark, "config-problems")
+    jobs.run_weekly_report(src, catalog.WEEKLY_DATE, out)
+    found = read_report_table(spark, out, "unused_config").orderBy("sort_key").collect()
+    assert [(r.config, r.city) for r in found] == [("new", "B"), ("resale", "C"), ("tier", "A")]

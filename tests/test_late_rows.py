@@ -39,3 +39,14 @@ def test_a_stop_at_any_step_loses_nothing(spark, stop):
     late_rows.merge_batch(second, target, 1)
     found = {(r.city, r.data_date.day): float(r.deal_area) for r in late_rows.read_target(spark, target).collect()}
     assert found == {("a", 1): 11, ("b", 1): 20, ("b", 2): 5}
+
+
+def test_reading_costs_one_folder_a_day_after_many_batches(spark):
+    target = os.path.join(run_folder(spark, "late"), "table")
+    assert late_rows.read_target(spark, target).count() == late_rows.replaced_days(spark, target).count() == 0
+    for i in range(6):
+        late_rows.merge_batch(batch(spark, ("a", 1 + i % 2, i, i), ("b", 3, 7, 1)), target, i)
+    table = late_rows.read_target(spark, target)
+    assert len({os.path.dirname(f) for f in table.inputFiles()}) == 3
+    assert sorted((r.data_date.day, float(r.deal_area)) for r in table.collect()) == [(1, 4), (2, 5), (3, 7)]
+    assert late_rows.replaced_days(spark, target).count() == 12 - 3
