@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +50,13 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with personal data replaced by pseudonyms that link equal values."""
+    """All documents with personal data replaced by pseudonyms that link equal values.
+
+    The secret key comes from the setting ``spark.periodix.pseudonymKey``. Without it a
+    new one is drawn, which links values within this run only and cannot be undone.
+    """
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
-    return pseudonyms.pseudonymise(docs, key="periodix")
+    return pseudonyms.pseudonymise(docs, key=spark.conf.get("spark.periodix.pseudonymKey", None) or secrets.token_hex(32))
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

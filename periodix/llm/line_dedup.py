@@ -199,7 +199,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     kept = firsts.drop("keys", "n").join(near, LINE, "left_anti").withColumn("kept", F.struct(*LINE)).select(*same, "kept")
     removed = lines.join(kept, same, "left").where(~F.struct(*LINE).eqNullSafe(F.col("kept")))
     removed = removed.groupBy("doc").agg(F.collect_set("line").alias("_removed"))
-    out = docs.drop("n_lines", "n_removed").withColumn("doc", doc).join(removed, "doc", "left").drop("doc")
+    out = docs.drop("n_lines", "n_removed").withColumn("_doc", doc).join(removed.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
     out = out.withColumn("_lines", F.split(text_column, "\n"))
     rest = "array_join(transform(array_except(sequence(0, size(_lines) - 1), _removed), i -> _lines[i]), '\n')"
     return (

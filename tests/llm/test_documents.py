@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from periodix.llm import decontaminate, exact_dedup, line_dedup, mixing, near_duplicates, pseudonyms, repeated_passages
+from periodix.llm import decontaminate, exact_dedup, jobs, line_dedup, mixing, near_duplicates, pseudonyms, repeated_passages
 from periodix.llm.components import components
 from periodix.session import run_folder
 
@@ -212,3 +212,24 @@ def test_phone_numbers_of_any_area_code_are_replaced(spark):
 def test_permutation_reaches_every_value_once(spark):
     found = spark.range(35).selectExpr(f"{pseudonyms.permuted('id', 5, 7, 'k')} as n").collect()
     assert sorted(r.n for r in found) == list(range(35))
+
+
+def test_a_column_called_doc_survives_line_dedup(spark):
+    docs = spark.createDataFrame([(1, "same line", "x"), (2, "same line\nother", None)], "doc_id bigint, text string, doc string")
+    assert rows(line_dedup.remove_repeated_lines(docs), "doc_id", "text", "doc") == [(1, "same line", "x"), (2, "other", None)]
+
+
+def test_pseudonyms_of_a_job_follow_the_key_in_the_settings(spark):
+    root = run_folder(spark, "pseudonym-job")
+    # an invented phone number
+    spark.createDataFrame([(1, "call +1 (212) 555-0123", "en", "s")], "doc_id bigint, text string, lang string, source string").write.parquet(f"{root}/documents.parquet")
+
+    def made():
+        return jobs.pseudonymise_documents(spark, root).first().text
+
+    assert made() != made()
+    spark.conf.set("spark.periodix.pseudonymKey", "one")
+    try:
+        assert made() == made() != "call +1 (212) 555-0123"
+    finally:
+        spark.conf.unset("spark.periodix.pseudonymKey")
