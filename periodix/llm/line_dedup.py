@@ -1,21 +1,17 @@
 """Removing lines that repeat an earlier line, up to one changed word in ten.
 
-Lines within one word of each other become equal when the right word is left
-out of each. Leaving out every word in turn would make as many variants as a
-line has words, so first a block of words is left out: each line makes four to
-seven variants, and where two lines share one, they can only differ inside the
-block. Blocks that are still long are narrowed the same way; then every single
-word of a block is left out in turn. Lines that share such a variant are all
-within one word of each other, so the earliest of them is found by a minimum
-and no pairs are made.
-
-Lines of 20 words or more may differ in several words. However the changes lie,
-some run of words between them is left whole, and its length has a lower bound.
-From every stretch of that length the run of ``RUN`` words with the smallest
-hash is filed, so near lines always have a filed run in common. Lines are first
-compared with the earliest line of each of their runs, which settles most
-copies; only the others are compared with all earlier lines they share a run
-with.
+Lines are filed under hashes of what is left of them when words are deleted, so
+that lines within the bound always have a hash in common. Lines of up to
+``SHORT`` words may differ in one word: each word is left out in turn. Longer
+ones may differ in several. However the changes lie, some stretch of words
+between them is left whole, and its length has a lower bound; from every stretch
+of that length all is deleted but the run of ``RUN`` words with the smallest hash.
+
+Candidates are then compared word for word, in three steps, each for the lines
+that the one before found no earlier copy of: with the earliest line under each
+of their hashes, with the earliest of each of ``SHARES`` shares of those lines, and
+with all earlier ones. In a large group of similar lines, the first two steps
+settle nearly all, so the last one pairs few lines with the whole group.
 """
 
 from __future__ import annotations
@@ -27,107 +23,51 @@ from periodix.llm.stored import stored
 
 #: One changed word in five or more leaves lines at least 80 % the same.
 FEWEST_WORDS = 5
-#: Blocks of up to this many words have each word left out in turn. So have those of
-#: one word more, which may be the longer one of a pair, but they are narrowed as well.
-SHORT = 12
-LINE = ["doc", "line"]
+#: Lines of more words may differ in two or more.
+SHORT = 19
 #: Fewest words of a line that may differ from another in two words: the other has 20.
 FEWEST_FOR_TWO = 18
 #: Words in a filed run.
 RUN = 5
+SHARES = 16
+LINE = ["doc", "line"]
 
 
-def _kept(words: str) -> Column:
-    """What the variants of ``words`` keep: an array of how many words from the start and from the end.
+def _whole_runs(n: int) -> int:
+    """How many runs in a row a line of ``n`` words shares at least with any line near to it, if one has 20 words or more.
 
-    Both are multiples of a block length, the power of two that goes 4 to 7
-    times into the number of words. A line that may be the longer one of a pair
-    also makes the variants of a line one word shorter.
+    With k changes, the longer line's other words lie in k + 1 stretches at most.
     """
+    longer = range(max(n, SHORT + 1), n * 10 // 9 + 1)
+    return min(-(-(m - m // 10) // (m // 10 + 1)) for m in longer) - RUN + 1
 
-    def ends(n: str) -> str:
-        block = f"shiftleft(1, int(floor(log2({n}) + 1e-9)) - 2)"
-        return f"transform(array({block}), b -> transform(sequence(0, {n} div b - 1), i -> named_struct('a', i * b, 'b', ({n} div b - 1 - i) * b)))[0]"
-
-    n = f"size({words})"
-    return F.expr(f"array_distinct(concat({ends(n)}, {ends(f'({n} - 1)')}))")
-
-
-def _keys(words: str, kept: str, seed: str) -> Column:
-    """Hashes of the variants of ``words`` that keep what ``kept`` says."""
-    return F.expr(
-        f"transform({kept}, k -> xxhash64({seed}, k.a, slice({words}, 1, k.a), k.b, slice({words}, size({words}) - k.b + 1, k.b)))"
-    )
-
-
-def _left_out(words: str, kept: str) -> Column:
-    """The block of ``words`` that a variant leaves out."""
-    return F.expr(f"slice({words}, {kept}.a + 1, size({words}) - {kept}.a - {kept}.b)")
 
+def _short_keys(h: str) -> str:
+    """Hashes of the word hashes ``h`` with one or none left out at each place."""
+    rest = f"concat(slice({h}, 1, i), slice({h}, i + 2, size({h})))"
+    return f"concat(transform(sequence(0, size({h}) - 1), i -> xxhash64(i, {rest})), transform(sequence(0, size({h})), i -> xxhash64(i, {h})))"
 
-def _without_word(words: str, seed: str) -> Column:
-    """Variants of ``words`` with one word or none left out at each place: an array of (key, at)."""
-    rest = f"concat(slice({words}, 1, i), slice({words}, i + 2, size({words})))"
-    one = f"transform(sequence(0, size({words}) - 1), i -> named_struct('key', xxhash64({seed}, i, {rest}), 'at', i))"
-    none = f"transform(sequence(0, size({words})), i -> named_struct('key', xxhash64({seed}, i, {words}), 'at', i))"
-    return F.expr(f"if(size({words}) > 0, concat({one}, {none}), {none})")
 
+def _run_keys(h: str) -> str:
+    """The smallest hash of a run in every stretch of the word hashes ``h`` that near lines must share."""
+    # From 90 words on the number no longer changes.
+    whole = ", ".join(str(_whole_runs(n)) for n in range(FEWEST_FOR_TWO, 91))
+    runs = f"transform(sequence(0, size({h}) - {RUN}), i -> xxhash64({', '.join(f'{h}[i + {k}]' for k in range(RUN))}))"
+    least = f"transform(sequence(1, size(r) - w + 1), i -> array_min(slice(r, i, w)))"
+    stretch = f"array({whole})[least(size({h}), 90) - {FEWEST_FOR_TWO}]"
+    return f"array_distinct(flatten(transform(array({runs}), r -> flatten(transform(array({stretch}), w -> {least})))))"
 
-def _one_word_apart(a: str, b: str, at: str) -> Column:
-    """Whether word lists are equal once the word at ``at`` is left out of the longer, or of both."""
 
-    def rest(x: str) -> str:
-        return f"concat(slice({x}, 1, {at}), slice({x}, {at} + 2, size({x})))"
+def _keys(words: str) -> Column:
+    """The hashes under which a line is filed; none for lines that count as repeated only when equal."""
+    short = f"if(size(h) between {FEWEST_WORDS} and {SHORT}, {_short_keys('h')}, array())"
+    long = f"if(size(h) >= {FEWEST_FOR_TWO}, {_run_keys('h')}, array())"
+    return F.expr(f"flatten(transform(array(transform(split({words}, ' '), w -> xxhash64(w))), h -> concat({short}, {long})))")
 
-    return F.expr(
-        f"case size({a}) - size({b}) when 0 then {rest(a)} = {rest(b)} when 1 then {rest(a)} = {b} when -1 then {a} = {rest(b)} else false end"
-    )
-
-
-def _shared(variants: DataFrame) -> DataFrame:
-    """Rows whose key occurs on more than one line."""
-    keys = variants.groupBy("key").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi")).where("lo < hi")
-    return variants.join(keys.select("key"), "key")
-
-
-def _later_near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Of the distinct lines in ``firsts``, those within one word of an earlier one: doc, line."""
-    places = _shared(firsts.select("text_key", F.posexplode("keys").alias("variant", "key")))
-    places = places.groupBy("text_key").agg(F.collect_set(F.struct("variant", "key")).alias("at"))
-    places = firsts.drop("keys").join(places, "text_key").groupBy("doc").agg(F.collect_list(F.struct("line", "text_key", "at")).alias("lines"))
-    found = docs.join(places, "doc").select("doc", F.split("text", "\n").alias("all"), F.explode("lines").alias("l"))
-    found = found.select("doc", "l.line", "l.text_key", "l.at", F.split(F.expr("all[l.line]"), " ").alias("words"))
-    found = found.withColumn("kept", _kept("words")).select(*LINE, "text_key", "words", "kept", F.explode("at").alias("at"))
-    blocks = found.withColumn("k", F.expr("kept[at.variant]")).select(*LINE, "text_key", "at.key", _left_out("words", "k").alias("words"))
-    blocks = stored(blocks, "line-blocks")
-    short = blocks.where(F.size("words") <= SHORT + 1)
-    while not (wide := blocks.where(F.size("words") > SHORT)).isEmpty():
-        wide = wide.withColumn("kept", _kept("words")).withColumn("keys", _keys("words", "kept", "key"))
-        wide = wide.select(*LINE, "text_key", "words", F.explode(F.arrays_zip("kept", "keys")).alias("v"))
-        wide = wide.select(*LINE, "text_key", F.col("v.keys").alias("key"), _left_out("words", "v.kept").alias("words"))
-        blocks = stored(_shared(wide), "line-blocks")
-        short = short.unionByName(blocks.where(F.size("words") <= SHORT + 1))
-
-    every = short.select(*LINE, "text_key", "words", F.explode(_without_word("words", "key")).alias("v"))
-    every = every.select(*LINE, "text_key", "words", "v.key", "v.at")
-    earliest = every.groupBy("key").agg(
-        F.min(F.struct(*LINE, "words")).alias("first"), F.min("text_key").alias("lo"), F.max("text_key").alias("hi")
-    )
-    near = every.join(earliest.where("lo < hi").select("key", "first"), "key")
-    later = F.struct(*LINE) > F.struct("first.doc", "first.line")
-    return near.where(later & _one_word_apart("words", "first.words", "at")).select(*LINE).distinct()
 
-
-def _runs(words: str) -> Column:
-    """Hashes of the runs under which a line is filed.
-
-    With k changes in 10 k words or more, some 9 - 9 div (k + 1) words in a row
-    stay; a stretch of them holds ``stretch`` runs.
-    """
-    stretch = f"(10 - {RUN} - 9 div (greatest(2, size({words}) div 10) + 1))"
-    every = f"transform(sequence(1, size({words}) - {RUN - 1}), i -> xxhash64(slice({words}, i, {RUN})))"
-    least = f"transform(sequence(1, size(r) - {stretch} + 1), i -> array_min(slice(r, i, cast({stretch} as int))))"
-    return F.expr(f"array_distinct(flatten(transform(array({every}), r -> {least})))")
+def _most_changes(n: str, m: str) -> str:
+    """Words in which lines of ``n`` and ``m`` words may differ."""
+    return f"greatest(1, cast(greatest({n}, {m}) div 10 as int))"
 
 
 def _coded(words: str, seed: int) -> Column:
@@ -138,7 +78,7 @@ def _coded(words: str, seed: int) -> Column:
 
 
 def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``text_key`` of those pairs (text_key, other) that differ in at most one word in ten.
+    """The ``text_key`` of those pairs (text_key, other) that are within the bound.
 
     Distances are taken between coded lines, in two codes, since different words may share a character in one.
     """
@@ -147,29 +87,30 @@ def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     texts = lines.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"]).withColumn("words", F.split("words", " "))
     codes = stored(texts.select("text_key", F.size("words").alias("n"), _coded("words", 1).alias("a"), _coded("words", 2).alias("b")), "line-codes")
     both = pairs.join(codes, "text_key").join(codes.select(F.col("text_key").alias("other"), *[F.col(c).alias(f"other_{c}") for c in "nab"]), "other")
-    most = "cast(greatest(n, other_n) div 10 as int)"
+    most = _most_changes("n", "other_n")
     near = both.where(f"levenshtein(a, other_a, {most}) >= 0 and levenshtein(b, other_b, {most}) >= 0")
-    return stored(near.select("text_key").distinct(), "near-long-lines")
+    return stored(near.select("text_key").distinct(), "near-lines")
 
 
-def _later_far_copies(lines: DataFrame, firsts: DataFrame, near: DataFrame) -> DataFrame:
-    """Of the distinct lines in ``firsts`` that are not in ``near``, those within one word in ten of an earlier one: doc, line."""
-    firsts = firsts.where(F.col("n") >= FEWEST_FOR_TWO).select("text_key", *LINE, "n")
-    filed = lines.withColumn("words", F.split("words", " ")).where(F.size("words") >= FEWEST_FOR_TWO)
-    filed = filed.select("text_key", F.explode(_runs("words")).alias("key"))
+def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``text_key`` of the distinct lines in ``firsts`` that are near an earlier one."""
+    filed = firsts.select("text_key", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi")).where("lo < hi")
-    filed = stored(filed.join(stored(shared.select("key"), "shared-runs"), "key").distinct(), "filed-runs")
-    filed = stored(filed.join(firsts, "text_key"), "filed-lines")
+    filed = firsts.select("text_key", *LINE, "n", F.explode("keys").alias("key")).join(stored(shared.select("key"), "shared-keys"), "key")
+    filed = stored(filed, "filed-lines")
 
-    place, other_place = F.struct(*LINE), F.struct("other_doc", "other_line")
     others = filed.select("key", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n"]], F.col("text_key").alias("other"))
-    close = (place > other_place) & F.expr("abs(n - other_n) <= greatest(n, other_n) div 10 and greatest(n, other_n) >= 20")
-    open_ = filed.join(near, LINE, "left_anti")
-    earliest = others.groupBy("key").agg(F.min(F.struct("other_doc", "other_line", "other_n", "other")).alias("o")).select("key", "o.*")
-    settled = _near(open_.join(earliest, "key").where(close).select("text_key", "other"), lines)
-    open_ = open_.join(settled, "text_key", "left_anti")
-    rest = _near(open_.join(others, "key").where(close).select("text_key", "other"), lines)
-    return firsts.join(settled.union(rest), "text_key", "left_semi").select(*LINE)
+    first = F.min(F.struct("other_doc", "other_line", "other_n", "other")).alias("o")
+    earliest = others.groupBy("key").agg(first).select("key", "o.*")
+    of_shares = others.groupBy("key", F.pmod("other", F.lit(SHARES)).alias("share")).agg(first).select("key", "o.*")
+    close = (F.struct(*LINE) > F.struct("other_doc", "other_line")) & F.expr(f"abs(n - other_n) <= {_most_changes('n', 'other_n')}")
+
+    found = None
+    for some in (earliest, of_shares, others):
+        near = _near(filed.join(some, "key").where(close).select("text_key", "other"), lines)
+        filed = filed.join(near, "text_key", "left_anti")
+        found = near if found is None else found.union(near)
+    return found
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -188,15 +129,12 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words")).where("trim(words) != ''")
     same = ["text_key", "text_check"]
     lines = lines.select(*LINE, F.xxhash64("words").alias("text_key"), F.xxhash64(F.lit(1), "words").alias("text_check"), "words")
-    firsts = lines.withColumn("words", F.split("words", " "))
-    firsts = firsts.withColumn("kept", F.when(F.size("words") >= FEWEST_WORDS, _kept("words")))
-    firsts = firsts.withColumn("keys", _keys("words", "kept", "0"))
-    firsts = firsts.groupBy(*same).agg(F.min(F.struct(*LINE)).alias("first"), F.first("keys").alias("keys"), F.first(F.size("words")).alias("n"))
+    n = F.size(F.split("words", " ")).alias("n")
+    firsts = lines.select(*LINE, *same, n, _keys("words").alias("keys")).groupBy(*same)
+    firsts = firsts.agg(F.min(F.struct(*LINE)).alias("first"), F.first("keys").alias("keys"), F.first("n").alias("n"))
     firsts = stored(firsts.select(*same, "first.doc", "first.line", "keys", "n"), "distinct-lines")
-    near = stored(_later_near_copies(texts, firsts.drop("n")), "near-lines")
-    near = near.union(_later_far_copies(lines, firsts, near))
 
-    kept = firsts.drop("keys", "n").join(near, LINE, "left_anti").withColumn("kept", F.struct(*LINE)).select(*same, "kept")
+    kept = firsts.select(*same, F.struct(*LINE).alias("kept")).join(_later_copies(lines, firsts), "text_key", "left_anti")
     removed = lines.join(kept, same, "left").where(~F.struct(*LINE).eqNullSafe(F.col("kept")))
     removed = removed.groupBy("doc").agg(F.collect_set("line").alias("_removed"))
     out = docs.drop("n_lines", "n_removed").withColumn("_doc", doc).join(removed.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
