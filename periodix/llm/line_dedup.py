@@ -10,8 +10,9 @@ of that length all is deleted but the run of ``RUN`` words with the smallest has
 Candidates are then compared word for word, in three steps, each for the lines
 that the one before found no earlier copy of: with the earliest line under each
 of their hashes, with the earliest of each of ``SHARES`` shares of those lines, and
-with all earlier ones. In a large group of similar lines, the first two steps
-settle nearly all, so the last one pairs few lines with the whole group.
+with all earlier ones that share one of their rarest triples of words. Many lines
+may have a passage in common, or come from one line by more changes than the
+bound allows. Their rarest triples differ, so they are not paired with one another.
 """
 
 from __future__ import annotations
@@ -42,6 +43,15 @@ def _whole_runs(n: int) -> int:
     return min(-(-(m - m // 10) // (m // 10 + 1)) for m in longer) - RUN + 1
 
 
+def _word_hashes(words: str) -> str:
+    return f"transform(split({words}, ' '), w -> xxhash64(w))"
+
+
+def _runs(h: str, length: int) -> str:
+    """Hashes of every run of ``length`` of the word hashes ``h``."""
+    return f"transform(sequence(0, size({h}) - {length}), i -> xxhash64({', '.join(f'{h}[i + {k}]' for k in range(length))}))"
+
+
 def _short_keys(h: str) -> str:
     """Hashes of the word hashes ``h`` with one or none left out at each place."""
     rest = f"concat(slice({h}, 1, i), slice({h}, i + 2, size({h})))"
@@ -52,17 +62,16 @@ def _run_keys(h: str) -> str:
     """The smallest hash of a run in every stretch of the word hashes ``h`` that near lines must share."""
     # From 90 words on the number no longer changes.
     whole = ", ".join(str(_whole_runs(n)) for n in range(FEWEST_FOR_TWO, 91))
-    runs = f"transform(sequence(0, size({h}) - {RUN}), i -> xxhash64({', '.join(f'{h}[i + {k}]' for k in range(RUN))}))"
-    least = f"transform(sequence(1, size(r) - w + 1), i -> array_min(slice(r, i, w)))"
+    least = "transform(sequence(1, size(r) - w + 1), i -> array_min(slice(r, i, w)))"
     stretch = f"array({whole})[least(size({h}), 90) - {FEWEST_FOR_TWO}]"
-    return f"array_distinct(flatten(transform(array({runs}), r -> flatten(transform(array({stretch}), w -> {least})))))"
+    return f"array_distinct(flatten(transform(array({_runs(h, RUN)}), r -> flatten(transform(array({stretch}), w -> {least})))))"
 
 
 def _keys(words: str) -> Column:
     """The hashes under which a line is filed; none for lines that count as repeated only when equal."""
     short = f"if(size(h) between {FEWEST_WORDS} and {SHORT}, {_short_keys('h')}, array())"
     long = f"if(size(h) >= {FEWEST_FOR_TWO}, {_run_keys('h')}, array())"
-    return F.expr(f"flatten(transform(array(transform(split({words}, ' '), w -> xxhash64(w))), h -> concat({short}, {long})))")
+    return F.expr(f"flatten(transform(array({_word_hashes(words)}), h -> concat({short}, {long})))")
 
 
 def _most_changes(n: str, m: str) -> str:
@@ -105,12 +114,33 @@ def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     of_shares = others.groupBy("key", F.pmod("other", F.lit(SHARES)).alias("share")).agg(first).select("key", "o.*")
     close = (F.struct(*LINE) > F.struct("other_doc", "other_line")) & F.expr(f"abs(n - other_n) <= {_most_changes('n', 'other_n')}")
 
-    found = None
-    for some in (earliest, of_shares, others):
-        near = _near(filed.join(some, "key").where(close).select("text_key", "other"), lines)
-        filed = filed.join(near, "text_key", "left_anti")
-        found = near if found is None else found.union(near)
-    return found
+    near = _near(filed.join(earliest, "key").where(close).select("text_key", "other"), lines)
+    # Short lines under one hash are all near to one another, so the earliest has settled them.
+    filed = filed.where(F.col("n") >= FEWEST_FOR_TWO)
+    open_ = filed.join(near, "text_key", "left_anti")
+    nearer = _near(open_.join(of_shares, "key").where(close).select("text_key", "other"), lines)
+    open_ = open_.join(nearer, "text_key", "left_anti")
+
+    rare = _rarest_triples(filed.select("text_key", *LINE, "n").distinct(), lines)
+    others = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n"]], F.col("text_key").alias("other"))
+    open_ = rare.join(open_.select("text_key").distinct(), "text_key", "left_semi")
+    rest = _near(open_.join(others, "triple").where(close).select("text_key", "other"), lines)
+    return near.union(nearer).union(rest)
+
+
+def _rarest_triples(places: DataFrame, lines: DataFrame) -> DataFrame:
+    """Adds to the lines in ``places`` those of their rarest triples of words that others have too, a row for each.
+
+    A change takes three triples from a line at most. So of the triples that near
+    lines have, in any order common to all, one more than that is enough to share one.
+    """
+    texts = lines.join(places.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    triples = F.expr(f"transform(array({_word_hashes('words')}), h -> array_distinct({_runs('h', 3)}))[0]")
+    triples = stored(texts.select("text_key", F.explode(triples).alias("triple")), "line-triples")
+    uses = triples.groupBy("triple").agg(F.count("*").alias("uses"))
+    ordered = triples.join(uses, "triple").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("uses", "triple"))).alias("triples"))
+    rarest = ordered.join(places, "text_key").withColumn("t", F.explode(F.expr("slice(triples, 1, cast(3 * greatest(1, n div 9) + 1 as int))")))
+    return stored(rarest.where("t.uses > 1").select("text_key", *LINE, "n", "t.triple"), "rare-triples")
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
