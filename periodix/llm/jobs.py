@@ -43,9 +43,12 @@ def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """All documents mixed to 150 % of their words, sources weighing 5, 2, 1 in turn, at most two copies each."""
+    """All documents mixed to 150 % of their words, sources weighing 5, 2, 1 in turn, at most two copies each.
+
+    Within a source, the odds of a document grow with its share of letters.
+    """
     docs = _table(spark, root, "documents")
-    mixed = mixing.mix(docs, weights=[5, 2, 1], share=1.5, most_copies=2)
+    mixed = mixing.mix(docs, weights=[5, 2, 1], share=1.5, most_copies=2, preference=mixing.letter_share(F.col("text")))
     return mixed.withColumnRenamed("id", "doc_id")
 
 

@@ -24,6 +24,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def letter_share(text: Column) -> Column:
+    """Share of letters and blanks in a text, 0 to 1; null for null and empty ones. Prose has more than tables, codes and debris."""
+    return F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")), F.length(text))
+
+
 def targets(sizes: DataFrame, weights: list[float], share: float, most_copies: float) -> DataFrame:
     """Target words per source, from (source, size) rows.
 
@@ -50,13 +55,15 @@ def targets(sizes: DataFrame, weights: list[float], share: float, most_copies: f
     )
 
 
-def _take(rows: DataFrame, goal: Column, odds: Column) -> DataFrame:
+def _take(rows: DataFrame, goal: Column) -> DataFrame:
     """Add ``picked``: rows of each source in Pareto order until their words are nearest to ``goal``.
 
-    The order value is mapped to 0..1 and cut into slots; running sums over the
-    slots and inside each slot replace one over the whole source.
+    A document's inclusion odds are its preference times a factor of its source,
+    which doesn't change the order and is left out. So order values, mapped to 0..1,
+    spread evenly however much of a source is drawn. They are cut into slots; running
+    sums over the slots and inside each slot replace one over the whole source.
     """
-    rank = F.try_divide(F.col("chance") / (1 - F.col("chance")), odds)
+    rank = F.try_divide(F.col("chance") / (1 - F.col("chance")), F.col("preference"))
     rows = rows.withColumn("order", F.coalesce(rank / (1 + rank), F.lit(1.0))).withColumn("goal", goal)
     rows = rows.withColumn("slot", F.floor(F.col("order") * SLOTS)).withColumn("no_source", F.col("source").isNull())
     rows = rows.withColumn("source", F.coalesce("source", F.lit("")))
@@ -121,14 +128,12 @@ def mix(
     part = F.coalesce(F.try_divide("rest", "source_size"), F.lit(0.0))
     lengths = rows.where("long").groupBy("source").agg(F.sum("size").alias("long_size"))
     long = _with_source(rows.where("long"), lengths)
-    long = stored(_take(long, part * F.col("long_size"), F.col("preference") * part / (1 - part)), "mix-long")
+    long = stored(_take(long, part * F.col("long_size")), "mix-long")
     drawn = long.groupBy("source").agg(
         F.sum("size").alias("long_size"), F.sum(F.when(F.col("picked"), F.col("size")).otherwise(0)).alias("long_taken")
     )
     short = _with_source(rows.where("not long"), drawn, "left").na.fill(0, ["long_size", "long_taken"])
-    still = F.try_divide(F.col("rest") - F.col("long_taken"), F.col("source_size") - F.col("long_size"))
-    open_part = F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), still))
-    short = _take(short, F.col("rest") - F.col("long_taken"), F.col("preference") * open_part / (1 - open_part))
+    short = _take(short, F.col("rest") - F.col("long_taken"))
     copies = (F.col("whole") + F.col("picked").cast("long")).alias("copies")
     keep = ["id", "source", "size", "source_size", "target", copies]
     return long.select(keep).unionByName(short.select(keep)).withColumn("taken", F.col("copies") * F.col("size"))

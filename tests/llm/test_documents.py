@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from periodix.llm import decontaminate, exact_dedup, jobs, line_dedup, mixing, near_duplicates, pseudonyms, repeated_passages
 from periodix.llm.components import components
@@ -166,6 +167,20 @@ def test_mix_meets_its_targets_and_repeats_itself(spark, texts):
     assert sum({r[1]: r[4] for r in first}.values()) == pytest.approx(1.5 * sum(r[2] for r in first))
 
 
+def test_documents_with_higher_odds_are_taken_more_often(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "'a few words' as text", "if(id % 3 = 0, 'a', 'b') as source", "if(id % 2 = 0, 4, 1) as odds")
+    mixed = mixing.mix(docs, [1, 1], share=0.5, preference=F.col("odds")).where("source = 'b'")
+    taken = {r.even: r.n for r in mixed.groupBy((F.col("id") % 2 == 0).alias("even")).agg(F.sum("copies").alias("n")).collect()}
+    # 1,500 of 4,000 are taken: with odds p / (1 - p) four times as high, some 1,060 and 440.
+    assert taken[True] + taken[False] == pytest.approx(1500, abs=2)
+    assert taken[True] == pytest.approx(1060, abs=80)
+
+
+def test_letters_decide_the_odds_of_a_text(spark):
+    texts = spark.createDataFrame([("ab c",), ("a1;2",), ("été ?",), ("",), (None,)], "text string")
+    assert [r[0] for r in texts.select(mixing.letter_share(F.col("text"))).collect()] == [1.0, 0.25, 0.8, None, None]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All values are made up for this test.
     text = "card 4111 1111 1111 1111, born 1984-02-29, ip 10.0.0.7, call (415) 555-0132, ssn 123-45-6789, a.b9@example.org"
