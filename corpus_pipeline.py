@@ -41,8 +41,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the mix takes them, numbered by ``copy``."""
-    mixed = mixing.mix(docs, weights=[5, 2, 1], share=1.5, most_copies=2).where("copies > 0")
+    """The documents as often as the mix takes them, numbered by ``copy``; those with a greater share of letters are likelier."""
+    preference = mixing.letter_share(F.col("text"))
+    mixed = mixing.mix(docs, weights=[5, 2, 1], share=1.5, most_copies=2, preference=preference).where("copies > 0")
     taken = docs.join(mixed.select(F.col("id").alias("doc_id"), "copies"), "doc_id")
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
