@@ -122,14 +122,16 @@ def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     open_ = open_.join(nearer, "text_key", "left_anti")
 
     rare = _rarest_triples(filed.select("text_key", *LINE, "n").distinct(), lines)
-    others = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n"]], F.col("text_key").alias("other"))
+    others = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n", "place"]], F.col("text_key").alias("other"))
     open_ = rare.join(open_.select("text_key").distinct(), "text_key", "left_semi")
-    rest = _near(open_.join(others, "triple").where(close).select("text_key", "other"), lines)
+    # The later places hold the most used triples; only those that this very pair may need count.
+    needed = F.expr(f"greatest(place, other_place) <= 3 * {_most_changes('n', 'other_n')}")
+    rest = _near(open_.join(others, "triple").where(close & needed).select("text_key", "other"), lines)
     return near.union(nearer).union(rest)
 
 
 def _rarest_triples(places: DataFrame, lines: DataFrame) -> DataFrame:
-    """Adds to the lines in ``places`` those of their rarest triples of words that others have too, a row for each.
+    """Adds to the lines in ``places`` those of their rarest triples of words that others have too, a row for each, and its ``place``.
 
     A change takes three triples from a line at most. So of the triples that near
     lines have, in any order common to all, one more than that is enough to share one.
@@ -139,8 +141,9 @@ def _rarest_triples(places: DataFrame, lines: DataFrame) -> DataFrame:
     triples = stored(texts.select("text_key", F.explode(triples).alias("triple")), "line-triples")
     uses = triples.groupBy("triple").agg(F.count("*").alias("uses"))
     ordered = triples.join(uses, "triple").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("uses", "triple"))).alias("triples"))
-    rarest = ordered.join(places, "text_key").withColumn("t", F.explode(F.expr("slice(triples, 1, cast(3 * greatest(1, n div 9) + 1 as int))")))
-    return stored(rarest.where("t.uses > 1").select("text_key", *LINE, "n", "t.triple"), "rare-triples")
+    longest = F.expr("slice(triples, 1, cast(3 * greatest(1, n div 9) + 1 as int))")
+    rarest = ordered.join(places, "text_key").select("text_key", *LINE, "n", F.posexplode(longest).alias("place", "t"))
+    return stored(rarest.where("t.uses > 1").select("text_key", *LINE, "n", "place", "t.triple"), "rare-triples")
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
