@@ -121,7 +121,10 @@ def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     nearer = _near(open_.join(of_shares, "key").where(close).select("text_key", "other"), lines)
     open_ = open_.join(nearer, "text_key", "left_anti")
 
-    rare = _rarest_triples(filed.select("text_key", *LINE, "n").distinct(), lines)
+    # Where no share holds two lines, each line has been compared with all of them.
+    crowded = others.groupBy("key", F.pmod("other", F.lit(SHARES)).alias("share")).count().where("count > 1").select("key").distinct()
+    left = stored(filed.join(crowded, "key", "left_semi").select("text_key", *LINE, "n").distinct(), "crowded-lines")
+    rare = _rarest_triples(left, lines)
     others = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n", "place"]], F.col("text_key").alias("other"))
     open_ = rare.join(open_.select("text_key").distinct(), "text_key", "left_semi")
     # The later places hold the most used triples; only those that this very pair may need count.
