@@ -20,11 +20,28 @@ from periodix.sources.tables import Sources
 SIZE_SEGMENTS = ("below_90sqm", "90_144sqm", "above_144sqm")
 
 
-def _median(values: Column) -> Column:
-    """The median of an array without nulls: the middle value, or the mean of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
-    low, high = F.greatest(F.floor((n + 1) / 2), F.lit(1)).cast("int"), F.floor(n / 2).cast("int") + 1
-    return (F.try_element_at(ordered, low) + F.try_element_at(ordered, high)) / 2
+def _median(ordered: Column) -> Column:
+    """The median of a sorted array that is not empty: the middle value, or the mean of the middle two."""
+    n = F.size(ordered)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def _usual(values: Column) -> Column:
+    """One struct in an array: the median of ``values`` and the median distance from it.
+
+    Each step hands its result to the next through an array of one element, so
+    every figure's values are sorted twice, however often the results are used.
+    """
+    ordered = F.array(F.sort_array(values))
+    middle = F.transform(ordered, lambda v: F.struct(v.alias("ordered"), _median(v).alias("expected")))
+    far = F.transform(
+        middle,
+        lambda m: F.struct(
+            m["expected"].alias("expected"),
+            F.sort_array(F.transform(m["ordered"], lambda v: F.abs(v - m["expected"]))).alias("distances"),
+        ),
+    )
+    return F.transform(far, lambda m: F.struct(m["expected"].alias("expected"), _median(m["distances"]).alias("spread")))
 
 
 def suspicious_figures(
@@ -48,8 +65,7 @@ def suspicious_figures(
     figures = figures.where("value is not null").join(holidays, "data_date", "left").withColumn("off", off)
     earlier = Window.partitionBy("market", "city", "off").orderBy(F.unix_date("data_date")).rangeBetween(-days, -1)
     judged = figures.withColumn("usual", F.collect_list("value").over(earlier)).where(F.size("usual") >= least)
-    judged = judged.withColumn("expected", _median(F.col("usual")))
-    judged = judged.withColumn("spread", _median(F.transform("usual", lambda v: F.abs(v - F.col("expected")))))
+    judged = judged.select("market", "city", "data_date", "value", F.inline(_usual(F.col("usual"))))
     distance = F.round(F.abs(F.col("value") - F.col("expected")), 9)
     return judged.where((F.col("spread") > 0) & (distance > F.round(factor * F.col("spread"), 9))).select(
         "market",
