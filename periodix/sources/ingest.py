@@ -9,6 +9,7 @@ partition column sends each row to its table.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,19 @@ FIGURES = ("deal_area", "deal_units", "inventory_units", "inventory_area")
 # Order of rows inside an ingested day: the filter columns of the report scans first.
 CLUSTER_COLUMNS = ("dimension_type", "date_type", "property_type", "segment", "city")
 
+# Rows that one task compares when repeated rows are dropped; bounds its memory.
+ROWS_PER_TASK = 200_000
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once, in as many tasks as the number of rows asks for.
+
+    Rows are dealt out before they are compared, so neither a large input file
+    nor a small number of shuffle partitions makes a task hold more of them.
+    """
+    tasks = max(1, math.ceil(df.count() / ROWS_PER_TASK))
+    return df.repartition(tasks, *df.columns).distinct()
+
 
 def _not_in(col: str, values: tuple[str, ...]) -> Column:
     return ~F.coalesce(F.col(col).isin(*values), F.lit(False))
@@ -54,7 +68,7 @@ def reject_reason() -> Column:
 
 def flag_primary(src: Sources) -> DataFrame:
     """Every distinct primary row with its ``reject_reason``."""
-    return src.primary_deals.distinct().withColumn("reject_reason", reject_reason())
+    return distinct_rows(src.primary_deals).withColumn("reject_reason", reject_reason())
 
 
 def ingest_primary(src: Sources, out: str) -> dict[str, str]:
@@ -115,7 +129,7 @@ def ingested_sources(src: Sources, paths: dict[str, str]) -> Sources:
 
 def clean_secondary(src: Sources) -> DataFrame:
     """Distinct second-source rows with ``raw_city`` as given and ``city`` without trailing ASCII blanks."""
-    s = src.secondary_deals.distinct()
+    s = distinct_rows(src.secondary_deals)
     return s.select(
         F.col("dimension_value").alias("raw_city"),
         clean_city("dimension_value").alias("city"),

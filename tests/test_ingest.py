@@ -44,3 +44,11 @@ def test_reports_over_the_ingested_table_prune_days_and_match(spark, data_root):
     want = spark_rows(weekly.compare(src.with_tables(primary_deals=valid_rows), "new", "2025-06-22"))
     got = spark_rows(got_df)
     assert got == want, diff(got, want)
+
+
+def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000).selectExpr("id % 2500 as a", "if(id % 2500 = 7, null, 'x') as b")
+    found = ingest.distinct_rows(rows)
+    assert found.rdd.getNumPartitions() == 50
+    assert found.count() == 2500
