@@ -13,14 +13,19 @@ of their hashes, with the earliest of each of ``SHARES`` shares of those lines,
 with all earlier ones that share one of their rarest triples of words. Many lines
 may have a passage in common, or come from one line by more changes than the
 bound allows. Their rarest triples differ, so they are not paired with one another.
+
+There are many more hashes than lines. They are looked through in parts, and
+tables between the steps go as soon as they are used, so that disk stays small.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodix.llm.stored import stored
+from periodix.llm.stored import release, stored
 
 #: One changed word in five or more leaves lines at least 80 % the same.
 FEWEST_WORDS = 5
@@ -31,6 +36,9 @@ FEWEST_FOR_TWO = 18
 #: Words in a filed run.
 RUN = 5
 SHARES = 16
+#: Hashes, or triples of words, looked through at once, unless that makes more than ``MOST_PARTS`` parts.
+PART = 5_000_000
+MOST_PARTS = 8
 LINE = ["doc", "line"]
 
 
@@ -98,38 +106,73 @@ def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     both = pairs.join(codes, "text_key").join(codes.select(F.col("text_key").alias("other"), *[F.col(c).alias(f"other_{c}") for c in "nab"]), "other")
     most = _most_changes("n", "other_n")
     near = both.where(f"levenshtein(a, other_a, {most}) >= 0 and levenshtein(b, other_b, {most}) >= 0")
-    return stored(near.select("text_key").distinct(), "near-lines")
+    near = stored(near.select("text_key").distinct(), "near-lines")
+    release(pairs, codes)
+    return near
 
 
-def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``text_key`` of the distinct lines in ``firsts`` that are near an earlier one."""
-    filed = firsts.select("text_key", F.explode("keys").alias("key"))
+def _parts(table: DataFrame, column: str, of: str) -> list[Column]:
+    """Conditions that deal all values of ``of`` to parts, as many as the size of the arrays in ``column`` asks for."""
+    n = min(MOST_PARTS, 1 + (table.agg(F.sum(F.size(column))).first()[0] or 0) // PART)
+    return [F.pmod(of, F.lit(n)) == i for i in range(n)]
+
+
+def _filed(firsts: DataFrame, part: Column) -> DataFrame:
+    """The distinct lines under each ``key`` of a part that several of them share."""
+    filed = firsts.select("text_key", F.explode("keys").alias("key")).where(part)
     shared = filed.groupBy("key").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi")).where("lo < hi")
-    filed = firsts.select("text_key", *LINE, "n", F.explode("keys").alias("key")).join(stored(shared.select("key"), "shared-keys"), "key")
-    filed = stored(filed, "filed-lines")
+    shared = stored(shared.select("key"), "shared-keys")
+    filed = firsts.select("text_key", *LINE, "n", F.explode("keys").alias("key")).where(part)
+    filed = stored(filed.join(shared, "key"), "filed-lines")
+    release(shared)
+    return filed
 
-    others = filed.select("key", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n"]], F.col("text_key").alias("other"))
-    first = F.min(F.struct("other_doc", "other_line", "other_n", "other")).alias("o")
-    earliest = others.groupBy("key").agg(first).select("key", "o.*")
-    of_shares = others.groupBy("key", F.pmod("other", F.lit(SHARES)).alias("share")).agg(first).select("key", "o.*")
-    close = (F.struct(*LINE) > F.struct("other_doc", "other_line")) & F.expr(f"abs(n - other_n) <= {_most_changes('n', 'other_n')}")
 
-    near = _near(filed.join(earliest, "key").where(close).select("text_key", "other"), lines)
-    # Short lines under one hash are all near to one another, so the earliest has settled them.
-    filed = filed.where(F.col("n") >= FEWEST_FOR_TWO)
-    open_ = filed.join(near, "text_key", "left_anti")
-    nearer = _near(open_.join(of_shares, "key").where(close).select("text_key", "other"), lines)
-    open_ = open_.join(nearer, "text_key", "left_anti")
+def _near_any(pairs: list[DataFrame], lines: DataFrame) -> DataFrame:
+    near = _near(reduce(DataFrame.union, pairs), lines)
+    release(*pairs)
+    return near
+
+
+def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``text_key`` of the distinct lines in ``firsts`` that are near an earlier one."""
+    close = (F.struct(*LINE) > F.struct("other_doc", "other_line")) & F.expr(f"abs(n - other_n) <= {_most_changes('n', 'other_n')}")
+    share = F.pmod("other", F.lit(SHARES)).alias("share")
+    first = F.min(F.struct("other_doc", "other_line", "other_n", "other")).alias("o")
 
-    # Where no share holds two lines, each line has been compared with all of them.
-    crowded = others.groupBy("key", F.pmod("other", F.lit(SHARES)).alias("share")).count().where("count > 1").select("key").distinct()
-    left = stored(filed.join(crowded, "key", "left_semi").select("text_key", *LINE, "n").distinct(), "crowded-lines")
+    def others(filed: DataFrame) -> DataFrame:
+        return filed.select("key", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n"]], F.col("text_key").alias("other"))
+
+    def close_pairs(filed: DataFrame, firsts: DataFrame) -> DataFrame:
+        return stored(filed.join(firsts.select("key", "o.*"), "key").where(close).select("text_key", "other").distinct(), "close-lines")
+
+    parts, pairs = [], []
+    for part in _parts(firsts, "keys", of="key"):
+        filed = _filed(firsts, part)
+        pairs.append(close_pairs(filed, others(filed).groupBy("key").agg(first)))
+        parts.append(filed)
+    near = _near_any(pairs, lines)
+
+    pairs, crowded_lines = [], []
+    for filed in parts:
+        # Short lines under one hash are all near to one another, so the earliest has settled them.
+        long = filed.where(F.col("n") >= FEWEST_FOR_TWO)
+        pairs.append(close_pairs(long.join(near, "text_key", "left_anti"), others(filed).groupBy("key", share).agg(first)))
+        # Where no share holds two lines, each line has been compared with all of them.
+        crowded = others(filed).groupBy("key", share).count().where("count > 1").select("key").distinct()
+        crowded_lines.append(stored(long.join(crowded, "key", "left_semi").select("text_key", *LINE, "n").distinct(), "crowded-lines"))
+        release(filed)
+    nearer = _near_any(pairs, lines)
+
+    left = stored(reduce(DataFrame.union, crowded_lines).distinct(), "crowded-lines")
+    release(*crowded_lines)
     rare = _rarest_triples(left, lines)
-    others = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n", "place"]], F.col("text_key").alias("other"))
-    open_ = rare.join(open_.select("text_key").distinct(), "text_key", "left_semi")
+    same_triple = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n", "place"]], F.col("text_key").alias("other"))
+    open_ = rare.join(near.union(nearer), "text_key", "left_anti")
     # The later places hold the most used triples; only those that this very pair may need count.
     needed = F.expr(f"greatest(place, other_place) <= 3 * {_most_changes('n', 'other_n')}")
-    rest = _near(open_.join(others, "triple").where(close & needed).select("text_key", "other"), lines)
+    rest = _near(open_.join(same_triple, "triple").where(close & needed).select("text_key", "other"), lines)
+    release(left, rare)
     return near.union(nearer).union(rest)
 
 
@@ -141,12 +184,29 @@ def _rarest_triples(places: DataFrame, lines: DataFrame) -> DataFrame:
     """
     texts = lines.join(places.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
     triples = F.expr(f"transform(array({_word_hashes('words')}), h -> array_distinct({_runs('h', 3)}))[0]")
-    triples = stored(texts.select("text_key", F.explode(triples).alias("triple")), "line-triples")
-    uses = triples.groupBy("triple").agg(F.count("*").alias("uses"))
-    ordered = triples.join(uses, "triple").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("uses", "triple"))).alias("triples"))
-    longest = F.expr("slice(triples, 1, cast(3 * greatest(1, n div 9) + 1 as int))")
-    rarest = ordered.join(places, "text_key").select("text_key", *LINE, "n", F.posexplode(longest).alias("place", "t"))
-    return stored(rarest.where("t.uses > 1").select("text_key", *LINE, "n", "place", "t.triple"), "rare-triples")
+    texts = stored(texts.select("text_key", triples.alias("triples")), "line-triples")
+    shared = []
+    for part in _parts(texts, "triples", of="triple"):
+        found = texts.select("text_key", F.size("triples").alias("all"), F.explode("triples").alias("triple")).where(part)
+        uses = stored(found.groupBy("triple").agg(F.count("*").alias("uses")).where("uses > 1"), "triple-uses")
+        shared.append(stored(found.join(uses, "triple"), "shared-triples"))
+        release(uses)
+    by_line = _parts(texts, "triples", of="text_key")
+    release(texts)
+
+    rarest = []
+    for part in by_line:
+        triples = F.array_sort(F.collect_list(F.struct("uses", "triple"))).alias("triples")
+        ordered = reduce(DataFrame.union, shared).select("text_key", "all", "uses", "triple").where(part).groupBy("text_key", "all").agg(triples)
+        # Triples that no other line has come first.
+        ordered = ordered.withColumn("own", F.col("all") - F.size("triples")).join(places, "text_key")
+        longest = F.expr("slice(triples, 1, greatest(0, cast(3 * greatest(1, n div 9) + 1 as int) - own))")
+        ordered = ordered.select("text_key", *LINE, "n", "own", F.posexplode(longest).alias("at", "t"))
+        rarest.append(stored(ordered.select("text_key", *LINE, "n", (F.col("own") + F.col("at")).alias("place"), "t.triple"), "rare-triples"))
+    release(*shared)
+    rare = stored(reduce(DataFrame.union, rarest), "rare-triples")
+    release(*rarest)
+    return rare
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -171,6 +231,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     firsts = stored(firsts.select(*same, "first.doc", "first.line", "keys", "n"), "distinct-lines")
 
     kept = firsts.select(*same, F.struct(*LINE).alias("kept")).join(_later_copies(lines, firsts), "text_key", "left_anti")
+    kept = stored(kept, "kept-lines")
+    release(firsts)
     removed = lines.join(kept, same, "left").where(~F.struct(*LINE).eqNullSafe(F.col("kept")))
     removed = removed.groupBy("doc").agg(F.collect_set("line").alias("_removed"))
     out = docs.drop("n_lines", "n_removed").withColumn("_doc", doc).join(removed.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")

@@ -2,6 +2,7 @@
 
 import datetime
 import hashlib
+import os
 import random
 import re
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from periodix.llm import decontaminate, exact_dedup, jobs, line_dedup, mixing, near_duplicates, pseudonyms, repeated_passages
 from periodix.llm.components import components
-from periodix.session import run_folder
+from periodix.session import checkpoint_root, run_folder
 
 SCHEMA = "doc_id bigint, text string, source string, size string"
 
@@ -229,6 +230,26 @@ def test_permutation_reaches_every_value_once(spark):
     assert sorted(r.n for r in found) == list(range(35))
 
 
+def test_line_dedup_in_parts_finds_the_same_and_leaves_few_files(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART", 500)
+    monkeypatch.setattr(line_dedup, "MOST_PARTS", 3)
+    rng = random.Random(5)
+    base = [rng.choice("abcdefgh") + str(rng.randrange(9)) for _ in range(30)]
+    lines = []
+    for _ in range(60):
+        line = list(base)
+        for at in rng.sample(range(30), rng.randint(1, 4)):
+            line[at] = f"w{rng.randrange(1000)}"
+        lines.append(line)
+    want = [(i, "" if any(near_lines(a, b) for b in lines[:i]) else " ".join(a)) for i, a in enumerate(lines)]
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    found = line_dedup.remove_repeated_lines(table(spark, [" ".join(a) for a in lines]))
+    assert rows(found, "doc_id", "text") == sorted(want, key=repr)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert left == {"kept-lines", "near-lines"}
+
+
 def test_a_column_called_doc_survives_line_dedup(spark):
     docs = spark.createDataFrame([(1, "same line", "x"), (2, "same line\nother", None)], "doc_id bigint, text string, doc string")
     assert rows(line_dedup.remove_repeated_lines(docs), "doc_id", "text", "doc") == [(1, "same line", "x"), (2, "other", None)]
