@@ -140,6 +140,13 @@ def test_repeated_bytes_go_and_nothing_else(spark, texts):
     assert sorted((r.id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found.collect()) == want
 
 
+def test_repeated_passages_leave_no_files_but_the_spans(spark, texts):
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    repeated_passages.repeated_spans(table(spark, texts).selectExpr("doc_id id", "text"), length=60)
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before} == {"repeated-spans"}
+
+
 def test_benchmark_passages_are_found_word_for_word(spark, texts):
     items = [("b1", texts[12]), ("b2", "changed"), ("b3", None), (None, texts[20]), ("b4", "")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
