@@ -50,3 +50,23 @@ def test_reading_costs_one_folder_a_day_after_many_batches(spark):
     assert len({os.path.dirname(f) for f in table.inputFiles()}) == 3
     assert sorted((r.data_date.day, float(r.deal_area)) for r in table.collect()) == [(1, 4), (2, 5), (3, 7)]
     assert late_rows.replaced_days(spark, target).count() == 12 - 3
+
+
+def test_rows_are_moved_once_and_days_are_written_side_by_side(spark):
+    rows = batch(spark, *[("a", d, h, h) for d in range(1, 29) for h in range(3)])
+    merged = late_rows.latest_per_key(late_rows.deal_out(rows, late_rows.rows_by_day(rows)), ("part",))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert merged.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted((r.data_date.day, float(r.deal_area)) for r in merged.collect()) == [(d, 2) for d in range(1, 29)]
+
+
+def test_a_large_day_is_split_and_keeps_one_row_per_key(spark, monkeypatch):
+    monkeypatch.setattr(late_rows, "ROWS_PER_FILE", 10)
+    target = os.path.join(run_folder(spark, "late"), "table")
+    for i in range(2):
+        late_rows.merge_batch(batch(spark, ("small", 2, i, i), *[(f"c{n}", 1, n + i, i) for n in range(60)]), target, i)
+    table = late_rows.read_target(spark, target)
+    days = [os.path.basename(os.path.dirname(f)) for f in table.inputFiles()]
+    assert days.count("data_date=2025-06-01") > 1 and days.count("data_date=2025-06-02") == 1
+    assert {r.city: float(r.deal_area) for r in table.collect()} == {"small": 1} | {f"c{n}": n + 1 for n in range(60)}
+    assert table.count() == 61
