@@ -12,7 +12,7 @@ Documents made of frequent tokens join on all of them.
 Documents with the same set are one from the start. Groups of similar ones are
 joined to one member first, and only tokens that still lie in several groups
 are looked at in pairs, so a large group costs a multiple of its size, not the
-square of it. A pair is first judged by the two prefixes, which rule out nearly
+square of it. There both sizes are known, which makes both prefixes shorter. A pair is first judged by the two prefixes, which rule out nearly
 all that are not similar; whole sets are compared for the rest.
 """
 
@@ -103,7 +103,10 @@ def _sets(docs: DataFrame, length: int, percent: int, late: np.ndarray) -> DataF
 
 
 def _join_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """The tokens to join on: id, n, token."""
+    """The tokens to join on: id, n, token, its place in the prefix and by how much the prefix is longer.
+
+    ``longer`` is null for documents made of frequent tokens, which join on all they have.
+    """
     tokens = sets.select("id", "n", F.posexplode("prefix").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1")
     tokens = stored(tokens.join(shared, "token"), "shared-tokens")
@@ -120,7 +123,19 @@ def _join_keys(sets: DataFrame, percent: int) -> DataFrame:
     rows = tokens.join(needed, "id", "left").withColumn("matches", F.coalesce("matches", F.lit(1)))
     common = F.expr(f"matches > {first(smaller)} + {SPARE}")
     rare = (F.col("uses") <= FREQUENT) & F.expr(f"place < {first('n')} + matches - 1")
-    return rows.where(common | rare).select("id", "n", "token")
+    return rows.where(common | rare).select("id", "n", "token", "place", F.when(~common, F.col("matches") - 1).alias("longer"))
+
+
+def _in_both_prefixes(percent: int) -> str:
+    """Whether a shared token lies where two similar sets of ``n`` and ``m`` tokens must have one.
+
+    Both sizes are known here, so both prefixes are shorter than for a set alone:
+    similar sets share ``least`` tokens, and one of these is among the first n - least + 1
+    and m - least + 1. Lengthened prefixes count as far as both are.
+    """
+    least = f"(({percent} * (n + m) + {99 + percent}) div {100 + percent})"
+    longer = "coalesce(least(longer, other_longer), 0)"
+    return f"place <= n - {least} + {longer} and other_place <= m - {least} + {longer}"
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,9 +214,17 @@ def _links(keys: DataFrame, similar: Callable[[DataFrame], DataFrame], percent:
     sizes = grouped.groupBy("token", "group").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("size", "group")).alias("top"), F.count("*").alias("groups"))
     mixed = grouped.join(largest.where("groups > 1"), "token")
-    minor = mixed.where("group != top.group").select("token", F.col("id").alias("a"), "n", F.col("group").alias("ga"))
-    every = mixed.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("group").alias("gb"), F.col("top.group").alias("gt"))
-    pairs = minor.join(every, "token").where(F.expr(f"ga != gb and (gb = gt or a < b) and {near}"))
+    minor = mixed.where("group != top.group").select("token", F.col("id").alias("a"), "n", "place", "longer", F.col("group").alias("ga"))
+    every = mixed.select(
+        "token",
+        F.col("id").alias("b"),
+        F.col("n").alias("m"),
+        F.col("place").alias("other_place"),
+        F.col("longer").alias("other_longer"),
+        F.col("group").alias("gb"),
+        F.col("top.group").alias("gt"),
+    )
+    pairs = minor.join(every, "token").where(F.expr(f"ga != gb and (gb = gt or a < b) and {near} and {_in_both_prefixes(percent)}"))
     return found.unionByName(similar(_distinct_pairs(pairs)))
 
 

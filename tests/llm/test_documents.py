@@ -276,3 +276,24 @@ def test_pseudonyms_of_a_job_follow_the_key_in_the_settings(spark):
         assert made() == made() != "call +1 (212) 555-0123"
     finally:
         spark.conf.unset("spark.periodix.pseudonymKey")
+
+
+def variants(n, words, changes, seed):
+    """Texts made up for the test: one text in ``n`` forms, each with other words in ``changes`` places."""
+    draw = random.Random(seed)
+    base = [f"w{i}" for i in range(words)]
+    return [" ".join(f"v{k}x{i}" if i in places else w for i, w in enumerate(base)) for k in range(n) for places in [draw.sample(range(words), changes)]]
+
+
+def test_variants_of_a_text_below_the_threshold_are_hardly_paired(spark, monkeypatch):
+    texts = variants(60, words=160, changes=4, seed=2)
+    pairs, similar = [], near_duplicates._similar
+
+    def counted(of, sets, percent):
+        pairs.append(of.count())
+        return similar(of, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    found = near_duplicates.near_duplicate_groups(table(spark, texts), length=3, percent=90)
+    assert found.where("component != id").count() == 0
+    assert sum(pairs) < 240
