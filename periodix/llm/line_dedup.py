@@ -7,7 +7,8 @@ ones may differ in several. However the changes lie, some stretch of words
 between them is left whole, and its length has a lower bound; from every stretch
 of that length all is deleted but the run of ``RUN`` words with the smallest hash.
 
-Candidates are then compared word for word, in three steps, each for the lines
+Candidates are then compared, first by marks that rule out most lines beyond the
+bound, the rest word for word. This takes three steps, each for the lines
 that the one before found no earlier copy of: with the earliest line under each
 of their hashes, with the earliest of each of ``SHARES`` shares of those lines, and
 with all earlier ones that share one of their rarest triples of words. Many lines
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodix.llm.stored import release, stored
@@ -37,7 +38,7 @@ FEWEST_FOR_TWO = 18
 RUN = 5
 SHARES = 16
 #: Hashes, or triples of words, looked through at once, unless that makes more than ``MOST_PARTS`` parts.
-PART = 5_000_000
+PART = 10_000_000
 MOST_PARTS = 8
 LINE = ["doc", "line"]
 
@@ -94,16 +95,43 @@ def _coded(words: str, seed: int) -> Column:
     )
 
 
-def _near(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _marks(words: str) -> Column:
+    """256 bits in four numbers; each word turns one of them over, by its hash."""
+    turned = [f"aggregate(h, 0L, (m, x) -> if(x & 3 = {i}, m ^ shiftleft(1L, cast(shiftright(x, 2) & 63 as int)), m))" for i in range(4)]
+    return F.expr(f"transform(array({_word_hashes(words)}), h -> array({', '.join(turned)}))[0]")
+
+
+def _can_be_near() -> Column:
+    """Whether two lines can be within the bound by their marks: a changed word turns over two bits at most."""
+    differing = " + ".join(f"bit_count(marks[{i}] ^ other_marks[{i}])" for i in range(4))
+    return F.expr(f"{differing} <= 2 * {_most_changes('n', 'other_n')}")
+
+
+def _others(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``lines`` as the other side of a pair."""
+    return lines.select(F.col("text_key").alias("other"), *[F.col(c).alias(f"other_{c}") for c in columns])
+
+
+def _texts(lines: DataFrame, filed: list[DataFrame]) -> DataFrame:
+    """The words of the lines in ``filed``, a row for each ``text_key``. All comparisons read these few instead of the whole corpus."""
+    wanted = reduce(DataFrame.union, [f.select("text_key") for f in filed]).distinct()
+    found = lines.select("text_key", "words").join(wanted.hint("shuffle_hash"), "text_key", "left_semi")
+    found = found.dropDuplicates(["text_key"])
+    return stored(found.select("text_key", "words", F.size(F.split("words", " ")).alias("n"), _marks("words").alias("marks")), "compared-lines")
+
+
+def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``text_key`` of those pairs (text_key, other) that are within the bound.
 
     Distances are taken between coded lines, in two codes, since different words may share a character in one.
     """
-    pairs = stored(pairs.distinct(), "line-pairs")
+    marked = texts.select("text_key", "n", "marks")
+    pairs = pairs.distinct().join(marked, "text_key").join(_others(marked, ["n", "marks"]), "other").where(_can_be_near())
+    pairs = stored(pairs.select("text_key", "other"), "line-pairs")
     needed = pairs.select("text_key").union(pairs.select("other")).distinct()
-    texts = lines.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"]).withColumn("words", F.split("words", " "))
-    codes = stored(texts.select("text_key", F.size("words").alias("n"), _coded("words", 1).alias("a"), _coded("words", 2).alias("b")), "line-codes")
-    both = pairs.join(codes, "text_key").join(codes.select(F.col("text_key").alias("other"), *[F.col(c).alias(f"other_{c}") for c in "nab"]), "other")
+    words = texts.join(needed, "text_key", "left_semi").withColumn("words", F.split("words", " "))
+    codes = stored(words.select("text_key", "n", _coded("words", 1).alias("a"), _coded("words", 2).alias("b")), "line-codes")
+    both = pairs.join(codes, "text_key").join(_others(codes, ["n", "a", "b"]), "other")
     most = _most_changes("n", "other_n")
     near = both.where(f"levenshtein(a, other_a, {most}) >= 0 and levenshtein(b, other_b, {most}) >= 0")
     near = stored(near.select("text_key").distinct(), "near-lines")
@@ -120,16 +148,13 @@ def _parts(table: DataFrame, column: str, of: str) -> list[Column]:
 def _filed(firsts: DataFrame, part: Column) -> DataFrame:
     """The distinct lines under each ``key`` of a part that several of them share."""
     filed = firsts.select("text_key", F.explode("keys").alias("key")).where(part)
-    shared = filed.groupBy("key").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi")).where("lo < hi")
-    shared = stored(shared.select("key"), "shared-keys")
-    filed = firsts.select("text_key", *LINE, "n", F.explode("keys").alias("key")).where(part)
-    filed = stored(filed.join(shared, "key"), "filed-lines")
-    release(shared)
-    return filed
+    # Nearly all keys have one line only; places and lengths are looked up for the rest.
+    shared = filed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines")
+    return stored(shared.join(firsts.select("text_key", *LINE, "n"), "text_key"), "filed-lines")
 
 
-def _near_any(pairs: list[DataFrame], lines: DataFrame) -> DataFrame:
-    near = _near(reduce(DataFrame.union, pairs), lines)
+def _near_any(pairs: list[DataFrame], texts: DataFrame) -> DataFrame:
+    near = _near(reduce(DataFrame.union, pairs), texts)
     release(*pairs)
     return near
 
@@ -151,7 +176,8 @@ def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         filed = _filed(firsts, part)
         pairs.append(close_pairs(filed, others(filed).groupBy("key").agg(first)))
         parts.append(filed)
-    near = _near_any(pairs, lines)
+    texts = _texts(lines, parts)
+    near = _near_any(pairs, texts)
 
     pairs, crowded_lines = [], []
     for filed in parts:
@@ -162,27 +188,29 @@ def _later_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         crowded = others(filed).groupBy("key", share).count().where("count > 1").select("key").distinct()
         crowded_lines.append(stored(long.join(crowded, "key", "left_semi").select("text_key", *LINE, "n").distinct(), "crowded-lines"))
         release(filed)
-    nearer = _near_any(pairs, lines)
+    nearer = _near_any(pairs, texts)
 
     left = stored(reduce(DataFrame.union, crowded_lines).distinct(), "crowded-lines")
     release(*crowded_lines)
-    rare = _rarest_triples(left, lines)
-    same_triple = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n", "place"]], F.col("text_key").alias("other"))
+    rare = _rarest_triples(left, texts)
+    same_triple = rare.select("triple", *[F.col(c).alias(f"other_{c}") for c in [*LINE, "n", "place", "marks"]], F.col("text_key").alias("other"))
     open_ = rare.join(near.union(nearer), "text_key", "left_anti")
     # The later places hold the most used triples; only those that this very pair may need count.
     needed = F.expr(f"greatest(place, other_place) <= 3 * {_most_changes('n', 'other_n')}")
-    rest = _near(open_.join(same_triple, "triple").where(close & needed).select("text_key", "other"), lines)
-    release(left, rare)
+    # Most variants of one line are too far from one another; their marks show it before a pair is made.
+    rest = _near(open_.join(same_triple, "triple").where(close & needed & _can_be_near()).select("text_key", "other"), texts)
+    release(left, rare, texts)
     return near.union(nearer).union(rest)
 
 
-def _rarest_triples(places: DataFrame, lines: DataFrame) -> DataFrame:
+def _rarest_triples(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Adds to the lines in ``places`` those of their rarest triples of words that others have too, a row for each, and its ``place``.
 
     A change takes three triples from a line at most. So of the triples that near
     lines have, in any order common to all, one more than that is enough to share one.
     """
-    texts = lines.join(places.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    texts = texts.join(places.select("text_key"), "text_key", "left_semi")
+    places = places.join(texts.select("text_key", "marks"), "text_key")
     triples = F.expr(f"transform(array({_word_hashes('words')}), h -> array_distinct({_runs('h', 3)}))[0]")
     texts = stored(texts.select("text_key", triples.alias("triples")), "line-triples")
     shared = []
@@ -201,8 +229,8 @@ def _rarest_triples(places: DataFrame, lines: DataFrame) -> DataFrame:
         # Triples that no other line has come first.
         ordered = ordered.withColumn("own", F.col("all") - F.size("triples")).join(places, "text_key")
         longest = F.expr("slice(triples, 1, greatest(0, cast(3 * greatest(1, n div 9) + 1 as int) - own))")
-        ordered = ordered.select("text_key", *LINE, "n", "own", F.posexplode(longest).alias("at", "t"))
-        rarest.append(stored(ordered.select("text_key", *LINE, "n", (F.col("own") + F.col("at")).alias("place"), "t.triple"), "rare-triples"))
+        ordered = ordered.select("text_key", *LINE, "n", "marks", "own", F.posexplode(longest).alias("at", "t"))
+        rarest.append(stored(ordered.select("text_key", *LINE, "n", "marks", (F.col("own") + F.col("at")).alias("place"), "t.triple"), "rare-triples"))
     release(*shared)
     rare = stored(reduce(DataFrame.union, rarest), "rare-triples")
     release(*rarest)

@@ -285,6 +285,28 @@ def variants(n, words, changes, seed):
     return [" ".join(f"v{k}x{i}" if i in places else w for i, w in enumerate(base)) for k in range(n) for places in [draw.sample(range(words), changes)]]
 
 
+def count_rows(monkeypatch, module, name):
+    """Rows of the tables that ``module`` stores as ``name``, as they are written."""
+    counts, write = [], module.stored
+
+    def stored(df, called):
+        table = write(df, called)
+        if called == name:
+            counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(module, "stored", stored)
+    return counts
+
+
+def test_variants_of_a_line_beyond_the_bound_are_hardly_compared(spark, monkeypatch):
+    lines = variants(60, words=80, changes=8, seed=1)
+    counts = count_rows(monkeypatch, line_dedup, "line-pairs")
+    found = line_dedup.remove_repeated_lines(table(spark, lines))
+    assert found.where("n_removed > 0").count() == 0
+    assert sum(counts) < 60
+
+
 def test_variants_of_a_text_below_the_threshold_are_hardly_paired(spark, monkeypatch):
     texts = variants(60, words=160, changes=4, seed=2)
     pairs, similar = [], near_duplicates._similar
