ingest_primary_deals: rows are moved once and no task spills

Symptom: Ingesting 49.7 million official rows wrote 2,367 MB of spill files, and a task held up to 940 MB.
Evidence: The event log puts all spill in the tasks that read the files and deal the rows out: each held the 6 million rows of a well compressed file. A second shuffle then moved every row again, to write it by day.
Fix: Files are split for as many tasks as the number of rows asks for. Rows go once to tasks of neighbouring days, which drop repeats, sort and write; large days are split by a hash of the row.
Effect: at 1 GB of input CPU 957 -> 866 s, shuffle 4.47 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.47 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 940 -> 113 MB; at 6 GB of input CPU 4143 -> 3469 s, shuffle 28.30 -> 12.33 GB, spill 11.04 -> 0.00 GB, read 8.92 -> 9.22 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 805 -> 113 MB; with hot keys, at 1 GB of input CPU 928 -> 811 s, shuffle 4.47 -> 2.02 GB, spill 0.42 -> 0.00 GB, read 1.43 -> 1.47 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 940 -> 113 MB.

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from periodix.sources.day_tasks import deal_by_day, rows_by_day, scans_in_tasks
 from periodix.sources.deals import clean_city
 from periodix.sources.tables import SCHEMAS, Sources
 
@@ -28,16 +30,26 @@ CLUSTER_COLUMNS = ("dimension_type", "date_type", "property_type", "segment", "c
 
 # Rows that one task compares when repeated rows are dropped; bounds its memory.
 ROWS_PER_TASK = 200_000
+# The same for tasks that also sort and write their rows, and so hold them twice.
+ROWS_PER_WRITING_TASK = ROWS_PER_TASK // 2
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def writing_tasks(sizes: dict[date | None, int]) -> int:
+    return max(1, math.ceil(sum(sizes.values()) / ROWS_PER_WRITING_TASK))
+
+
+def distinct_rows(df: DataFrame, sizes: dict[date | None, int] | None = None) -> DataFrame:
     """Each distinct row once, in as many tasks as the number of rows asks for.
 
     Rows are dealt out before they are compared, so neither a large input file
     nor a small number of shuffle partitions makes a task hold more of them.
+    With ``sizes``, the rows of each ``data_date``, a task gets neighbouring days
+    and can write them by day as they are.
     """
-    tasks = max(1, math.ceil(df.count() / ROWS_PER_TASK))
-    return df.repartition(tasks, *df.columns).distinct()
+    if sizes is None:
+        tasks = max(1, math.ceil(df.count() / ROWS_PER_TASK))
+        return df.repartition(tasks, *df.columns).distinct()
+    return deal_by_day(df, sizes, writing_tasks(sizes), df.columns).distinct().drop("task")
 
 
 def _not_in(col: str, values: tuple[str, ...]) -> Column:
@@ -66,9 +78,9 @@ def reject_reason() -> Column:
     )
 
 
-def flag_primary(src: Sources) -> DataFrame:
-    """Every distinct primary row with its ``reject_reason``."""
-    return distinct_rows(src.primary_deals).withColumn("reject_reason", reject_reason())
+def flag_primary(src: Sources, sizes: dict[date | None, int] | None = None) -> DataFrame:
+    """Every distinct primary row with its ``reject_reason``; ``sizes`` as in ``distinct_rows``."""
+    return distinct_rows(src.primary_deals, sizes).withColumn("reject_reason", reject_reason())
 
 
 def ingest_primary(src: Sources, out: str) -> dict[str, str]:
@@ -76,27 +88,27 @@ def ingest_primary(src: Sources, out: str) -> dict[str, str]:
 
     Layout: ``<root>/status=valid/data_date=.../`` and
     ``<root>/status=rejected/data_date=.../``; each status folder is a table of
-    its own (a folder exists only when rows landed in it). The rebalance hint
-    lets adaptive execution cut the output into evenly sized tasks clustered by
-    date: a date holding a large share of the rows is split over many tasks
-    instead of landing in one, and small dates are packed together. Inside a
-    task the rows are sorted by day and then by the report filter columns, so
-    the writer needs no extra sort and each file's row groups are narrow in
-    those columns.
+    its own (a folder exists only when rows landed in it). Rows are moved once:
+    the tasks that drop repeated rows hold neighbouring days and write them. A date
+    holding a large share of the rows is split over many tasks instead of landing
+    in one, and small dates are packed together. Inside a task the rows are sorted
+    by day and then by the report filter columns, so the writer needs no extra sort
+    and each file's row groups are narrow in those columns.
     """
-    flagged = flag_primary(src).withColumn(
+    sizes = rows_by_day(src.primary_deals)
+    flagged = flag_primary(src, sizes).withColumn(
         "status", F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     )
     root = os.path.join(out, "primary")
-    (
-        flagged.hint("rebalance", "status", "data_date")
-        # rows sorted inside each day file by the columns reports filter on, so
-        # Parquet row-group statistics let a city-level scan skip district rows
-        .sortWithinPartitions("status", "data_date", *CLUSTER_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy("status", "data_date")
-        .parquet(root)
-    )
+    with scans_in_tasks(src.spark, writing_tasks(sizes)):
+        (
+            # rows sorted inside each day file by the columns reports filter on, so
+            # Parquet row-group statistics let a city-level scan skip district rows
+            flagged.sortWithinPartitions("status", "data_date", *CLUSTER_COLUMNS)
+            .write.mode("overwrite")
+            .partitionBy("status", "data_date")
+            .parquet(root)
+        )
     return {
         "root": root,
         "valid": os.path.join(root, "status=valid"),
